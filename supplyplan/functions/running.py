@@ -42,11 +42,8 @@ def carry(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order_cols = [F.col(c) for c in order]
     agg = F.max if forward else F.min
     combine = F.greatest if forward else F.least
-    tmp = {name: f"_v_{name}" for name in values}
-
-    staged = df.withColumn(CHUNK_COL, F.shiftright(F.col(order[0]), chunk_bits))
-    for name, expr in values.items():
-        staged = staged.withColumn(tmp[name], expr)
+    names = list(values)
+    tmp = {name: f"_v_{name}" for name in names}
 
     if forward:
         within = Window.partitionBy(*keys, CHUNK_COL).orderBy(*order_cols).rowsBetween(
@@ -59,18 +56,19 @@ def carry(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         across = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(
             1, Window.unboundedFollowing)
 
-    for name in values:
-        staged = staged.withColumn(f"_in_{name}", agg(tmp[name]).over(within))
-
+    staged = df.select("*", F.shiftright(F.col(order[0]), chunk_bits).alias(CHUNK_COL),
+                       *[values[name].alias(tmp[name]) for name in names])
+    staged = staged.select("*", *[agg(tmp[name]).over(within).alias(f"_in_{name}")
+                                  for name in names])
     summary = staged.groupBy(*keys, CHUNK_COL).agg(
-        *[agg(tmp[name]).alias(f"_tot_{name}") for name in values])
+        *[agg(tmp[name]).alias(f"_tot_{name}") for name in names])
     carried = summary.select(
         *keys, CHUNK_COL,
-        *[agg(f"_tot_{name}").over(across).alias(f"_cr_{name}") for name in values])
+        *[agg(f"_tot_{name}").over(across).alias(f"_cr_{name}") for name in names])
 
     joined = staged.join(carried, on=[*keys, CHUNK_COL], how="left")
-    for name in values:
-        joined = joined.withColumn(name, combine(F.col(f"_in_{name}"), F.col(f"_cr_{name}")))
-    drop = [CHUNK_COL] + [c for name in values
-                          for c in (tmp[name], f"_in_{name}", f"_cr_{name}")]
-    return joined.drop(*drop)
+    helper = {CHUNK_COL} | {c for name in names
+                            for c in (tmp[name], f"_in_{name}", f"_cr_{name}")}
+    kept = [F.col(c) for c in df.columns if c not in values and c not in helper]
+    return joined.select(*kept, *[combine(F.col(f"_in_{name}"), F.col(f"_cr_{name}")).alias(name)
+                                  for name in names])

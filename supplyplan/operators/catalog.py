@@ -192,11 +192,12 @@ def _closure_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     round, and the loop ends when a round finds no new pair.
     """
     edges = cut_lineage(edges.select("src", "dst").distinct())
+    hop = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
     reach = edges
     delta = edges
     for _ in range(max_rounds):
-        step = delta.alias("d").join(edges.alias("e"), F.col("d.dst") == F.col("e.src")) \
-            .select(F.col("d.src").alias("src"), F.col("e.dst").alias("dst")).distinct()
+        step = delta.join(hop, F.col("dst") == F.col("_via")) \
+            .select("src", F.col("_to").alias("dst")).distinct()
         new = cut_lineage(step.join(reach, ["src", "dst"], "left_anti"))
         if new.isEmpty():
             break

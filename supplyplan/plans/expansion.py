@@ -14,59 +14,78 @@ round. The driver only learns whether another layer is needed.
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyplan.operators.netting import net, pooled_available
 from supplyplan.operators.orders import ORDER_KEYS
 from supplyplan.plans.runs import choose_recipes, ingredient_amounts, production_runs
 from supplyplan.policy import DEFAULT_POLICY, Policy
-from supplyplan.session import cut_lineage
+from supplyplan.session import checkpoint_dir
 
 NETTING_COLUMNS = [*ORDER_KEYS, "layer", "item", "required", "available", "drawn", "missing"]
 PRODUCTION_COLUMNS = [*ORDER_KEYS, "layer", "item", "recipe_seq", "facility", "runs",
                       "cost_tenths", "below_minimum", "ingredient", "amount"]
 
 
+def _schema(spec: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in spec])
+
+
+_L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
+NETTING_SCHEMA = _schema([("tenant_id", _L), ("order_name", _S), ("item", _S),
+                          ("required", _L), ("available", _L), ("drawn", _L), ("missing", _L),
+                          ("layer", _I)])
+PRODUCTION_SCHEMA = _schema([("tenant_id", _L), ("order_name", _S), ("item", _S),
+                             ("recipe_seq", _L), ("facility", _S), ("runs", _L),
+                             ("cost_tenths", _L), ("below_minimum", T.BooleanType()),
+                             ("ingredient", _S), ("amount", _L), ("layer", _I)])
+
+
 class PlanDepthError(RuntimeError):
     """Raised when orders still need production after the last allowed layer,
     which happens when chosen recipes form a cycle that stock does not cover."""
 
 
 def plan_orders(demand: DataFrame, links: DataFrame, stock: DataFrame, ranked: DataFrame,
-                policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+                policy: Policy = DEFAULT_POLICY, out_dir: str | None = None
+                ) -> tuple[DataFrame, DataFrame]:
     """Expand every order's demand layer by layer.
 
     ``demand``: ``tenant_id, order_name, item, required`` (unpacked);
     ``links``: ``tenant_id, order_name, site_name``; ``stock``: unpacked site
-    stock; ``ranked``: ranked prepared recipes. Returns ``(netting,
-    production)`` with :data:`NETTING_COLUMNS` and :data:`PRODUCTION_COLUMNS`.
+    stock; ``ranked``: ranked prepared recipes. Each layer's netting and
+    production rows are written as Parquet under ``out_dir`` (partitioned by
+    layer; a fresh folder in the checkpoint folder by default), which also
+    cuts the lineage between layers. Returns ``(netting, production)`` read
+    back from those tables, with :data:`NETTING_COLUMNS` and
+    :data:`PRODUCTION_COLUMNS`.
     """
+    spark = demand.sparkSession
+    out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/plans/{uuid.uuid4().hex}"
+    netting_path, production_path = f"{out}/netting", f"{out}/production"
     recipes = choose_recipes(ranked, policy)
-    netting_layers: list[DataFrame] = []
-    production_layers: list[DataFrame] = []
     layer = 0
-    current = cut_lineage(demand.select(*ORDER_KEYS, "item", "required"))
+    current = demand.select(*ORDER_KEYS, "item", "required")
     while True:
         pooled = pooled_available(current, links, stock)
-        if netting_layers:
-            drawn_before = reduce(DataFrame.unionByName,
-                                  [n.select(*ORDER_KEYS, "item", "drawn") for n in netting_layers]) \
+        if layer > 0:
+            drawn_before = _read(spark, netting_path, NETTING_SCHEMA) \
                 .where(F.col("drawn") > 0).groupBy(*ORDER_KEYS, "item") \
                 .agg(F.sum("drawn").alias("_drawn"))
             pooled = pooled.join(drawn_before, [*ORDER_KEYS, "item"], "left").select(
                 *ORDER_KEYS, "item",
                 (F.col("available") - F.coalesce("_drawn", F.lit(0))).alias("available"))
-        netted = cut_lineage(net(current, pooled).withColumn("layer", F.lit(layer))
-                             .select(*NETTING_COLUMNS))
-        netting_layers.append(netted)
+        netted = _write_layer(net(current, pooled).withColumn("layer", F.lit(layer))
+                              .select(*NETTING_COLUMNS), netting_path, layer, NETTING_SCHEMA)
 
         short = netted.where(F.col("missing") > 0).select(*ORDER_KEYS, "layer", "item", "missing")
         runs = production_runs(short, recipes, [*ORDER_KEYS, "layer"], policy)
-        produced = cut_lineage(ingredient_amounts(runs).select(*PRODUCTION_COLUMNS))
-        production_layers.append(produced)
+        produced = _write_layer(ingredient_amounts(runs).select(*PRODUCTION_COLUMNS),
+                                production_path, layer, PRODUCTION_SCHEMA)
         if produced.isEmpty():
             break
         if layer + 1 >= policy.max_depth:
@@ -79,9 +98,20 @@ def plan_orders(demand: DataFrame, links: DataFrame, stock: DataFrame, ranked: D
             .agg(F.sum("amount").cast("bigint").alias("required"))
         layer += 1
 
-    netting = reduce(DataFrame.unionByName, netting_layers)
-    production = reduce(DataFrame.unionByName, production_layers)
-    return netting, production
+    return (_read(spark, netting_path, NETTING_SCHEMA).select(*NETTING_COLUMNS),
+            _read(spark, production_path, PRODUCTION_SCHEMA).select(*PRODUCTION_COLUMNS))
+
+
+def _write_layer(df: DataFrame, path: str, layer: int, schema: T.StructType) -> DataFrame:
+    """Write one layer's rows and return them read back, without lineage."""
+    target = f"{path}/layer={layer}"
+    df.drop("layer").write.mode("overwrite").parquet(target)
+    body = T.StructType([f for f in schema.fields if f.name != "layer"])
+    return df.sparkSession.read.schema(body).parquet(target).withColumn("layer", F.lit(layer))
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def first_layer_runs(fulfillment: DataFrame, ranked: DataFrame,

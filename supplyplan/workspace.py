@@ -1,24 +1,30 @@
 """Shared intermediates of the jobs, built once per run.
 
 A ``Workspace`` wraps one folder of stored tables. Each property builds one
-derived table from the sources; tables read by several later steps are
-materialized with a reliable checkpoint so their lineage (and the scan of
-the raw export bodies) is not repeated.
+derived table from the sources. Narrow tables read by several later steps
+are persisted (memory, spilling to disk) so that, within one job, their
+lineage and above all the scan of the raw export bodies run once; a lost
+block is recomputed from lineage. Lineage is cut only inside the iterative
+loops (plan layers, graph closure), where it would otherwise grow.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators import catalog, exports, netting, orders, sites
 from supplyplan.plans import expansion
 from supplyplan.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from supplyplan.session import cut_lineage
 from supplyplan.sources.tables import Tables
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
                  as_of: str | None = None):
@@ -35,22 +41,22 @@ class Workspace:
 
     @cached_property
     def valid_names(self) -> DataFrame:
-        return cut_lineage(catalog.valid_items(self.items, self.policy))
+        return _keep(catalog.valid_items(self.items, self.policy))
 
     @cached_property
     def packs(self) -> DataFrame:
-        return cut_lineage(catalog.pack_units(self.items, self.policy))
+        return _keep(catalog.pack_units(self.items, self.policy))
 
     @cached_property
     def prepared(self) -> DataFrame:
         t = self.tables
-        return cut_lineage(catalog.prepare_recipes(t.recipe_sheet, self.items, t.facility_ranks,
+        return _keep(catalog.prepare_recipes(t.recipe_sheet, self.items, t.facility_ranks,
                                                    self.policy))
 
     def ranked(self, bulk_first: bool = False) -> DataFrame:
         key = "_ranked_bulk" if bulk_first else "_ranked"
         if key not in self.__dict__:
-            self.__dict__[key] = cut_lineage(
+            self.__dict__[key] = _keep(
                 catalog.rank_recipes(self.prepared, bulk_first, self.policy))
         return self.__dict__[key]
 
@@ -65,7 +71,7 @@ class Workspace:
 
     @cached_property
     def sites(self) -> DataFrame:
-        return cut_lineage(sites.live_sites(self.site_log, self.policy))
+        return _keep(sites.live_sites(self.site_log, self.policy))
 
     @cached_property
     def config(self) -> DataFrame:
@@ -83,7 +89,7 @@ class Workspace:
     # Exports -----------------------------------------------------------
     @cached_property
     def gated(self) -> DataFrame:
-        return cut_lineage(exports.gate(self.tables.raw("export_files"), self.policy))
+        return _keep(exports.gate(self.tables.raw("export_files"), self.policy))
 
     @cached_property
     def metadata(self) -> DataFrame:
@@ -91,11 +97,11 @@ class Workspace:
 
     @cached_property
     def guard(self) -> DataFrame:
-        return cut_lineage(exports.upload_guard(self.metadata, self.site_log, self.policy))
+        return _keep(exports.upload_guard(self.metadata, self.site_log, self.policy))
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return cut_lineage(exports.upload_verdicts(self.gated, self.guard))
+        return _keep(exports.upload_verdicts(self.gated, self.guard))
 
     def lines_of(self, uploads: DataFrame) -> DataFrame:
         return exports.export_lines(self.tables.raw("export_files"), uploads, self.valid_names,
@@ -104,20 +110,20 @@ class Workspace:
     @cached_property
     def accepted_lines(self) -> DataFrame:
         accepted = self.verdicts.where("verdict = 'accepted'")
-        return cut_lineage(self.lines_of(accepted))
+        return _keep(self.lines_of(accepted))
 
     @cached_property
     def current_uploads(self) -> DataFrame:
-        return cut_lineage(exports.current_uploads(self.verdicts, self.sites, rank=1))
+        return _keep(exports.current_uploads(self.verdicts, self.sites, rank=1))
 
     @cached_property
     def stock(self) -> DataFrame:
         uploads = self.current_uploads
-        return cut_lineage(exports.current_stock(uploads, self.lines_of(uploads)))
+        return _keep(exports.current_stock(uploads, self.lines_of(uploads)))
 
     @cached_property
     def site_stock(self) -> DataFrame:
-        return cut_lineage(netting.site_stock(self.stock, self.packs, self.policy))
+        return _keep(netting.site_stock(self.stock, self.packs, self.policy))
 
     @cached_property
     def ages(self) -> DataFrame:
@@ -126,20 +132,20 @@ class Workspace:
     # Orders ------------------------------------------------------------
     @cached_property
     def accepted_places(self) -> DataFrame:
-        return cut_lineage(orders.accepted_places(self.tables.order_log, self.site_log))
+        return _keep(orders.accepted_places(self.tables.order_log, self.site_log))
 
     @cached_property
     def order_state(self) -> DataFrame:
-        return cut_lineage(orders.order_state(self.tables.order_log, self.accepted_places))
+        return _keep(orders.order_state(self.tables.order_log, self.accepted_places))
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return cut_lineage(orders.live_order_lines(self.accepted_places, self.order_state,
+        return _keep(orders.live_order_lines(self.accepted_places, self.order_state,
                                                    self.valid_names, self.policy))
 
     @cached_property
     def links(self) -> DataFrame:
-        return cut_lineage(orders.live_order_links(self.accepted_places, self.order_state,
+        return _keep(orders.live_order_links(self.accepted_places, self.order_state,
                                                    self.timeline))
 
     @cached_property
@@ -148,7 +154,7 @@ class Workspace:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return cut_lineage(netting.order_demand(self.order_lines, self.packs, self.policy))
+        return _keep(netting.order_demand(self.order_lines, self.packs, self.policy))
 
     @cached_property
     def pools(self) -> DataFrame:
@@ -156,7 +162,7 @@ class Workspace:
 
     @cached_property
     def fulfillment(self) -> DataFrame:
-        return cut_lineage(netting.order_fulfillment(self.demand, self.pools))
+        return _keep(netting.order_fulfillment(self.demand, self.pools))
 
     # Plans -------------------------------------------------------------
     def plan(self, bulk_first: bool = False, uncovered_only: bool = False) -> tuple[DataFrame, DataFrame]:
