@@ -25,17 +25,11 @@ def _minus_seconds(ts: Column, seconds: Column) -> Column:
     return ts - F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
-def _timer(col: str, default: int) -> Column:
-    return F.coalesce(F.col(col), F.lit(default))
-
-
 def _incarnation(policy: Policy) -> Column:
     return F.struct(
         F.col("command_id").alias("add_id"), F.col("ts").alias("add_ts"),
         F.col("access_code"),
-        _timer("ttl_minutes", policy.default_ttl_minutes).alias("ttl_minutes"),
-        _timer("warn_seconds", policy.default_warn_seconds).alias("warn_seconds"),
-        _timer("urgent_seconds", policy.default_urgent_seconds).alias("urgent_seconds"))
+        F.col("ttl_minutes"), F.col("warn_seconds"), F.col("urgent_seconds"))
 
 
 def site_timeline(site_log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -145,11 +139,16 @@ def alert_history(site_log: DataFrame, as_of: str, policy: Policy = DEFAULT_POLI
     retracts a sent urgent alert, naming the refresher. Expiry emits nothing.
     """
     cycles = site_cycles(site_log, as_of, policy)
-    w = F.greatest(_minus_seconds(F.col("expires_at"), F.col("warn_seconds")), F.col("start_ts"))
-    u = F.greatest(_minus_seconds(F.col("expires_at"), F.col("urgent_seconds")), F.col("start_ts"))
+
+    def threshold(lead: str) -> Column:
+        # A cycle without a known expiry or lead has no threshold.
+        at = _minus_seconds(F.col("expires_at"), F.col(lead))
+        return F.when(at.isNotNull(), F.greatest(at, F.col("start_ts")))
+
+    w, u = threshold("warn_seconds"), threshold("urgent_seconds")
     end = F.col("end_ts")
-    warned = end > w
-    urgent = warned & (end > u)
+    warned = F.coalesce(end > w, F.lit(False))
+    urgent = warned & F.coalesce(end > u, F.lit(False))
     by_refresh = F.coalesce(F.col("end_op") == "refresh", F.lit(False))
     null_actor = F.lit(None).cast("bigint")
 
@@ -168,10 +167,12 @@ def alert_history(site_log: DataFrame, as_of: str, policy: Policy = DEFAULT_POLI
 
 
 def expiry_status(sites: DataFrame, as_of: str) -> DataFrame:
-    """Every live site with its expiry, seconds left and status at ``as_of``."""
+    """Every live site with its expiry, seconds left and status at ``as_of``.
+    A site added without a timer has no expiry and a null status."""
     now = F.to_timestamp(F.lit(as_of))
     left_micros = F.unix_micros(F.col("expires_at")) - F.unix_micros(now)
-    status = (F.when(F.col("expires_at") <= now, "expired")
+    status = (F.when(F.col("expires_at").isNull(), F.lit(None))
+              .when(F.col("expires_at") <= now, "expired")
               .when(left_micros < F.col("urgent_seconds").cast("long") * 1_000_000, "urgent")
               .when(left_micros < F.col("warn_seconds").cast("long") * 1_000_000, "warning")
               .otherwise("ok"))

@@ -18,11 +18,15 @@ RECIPE_FIELDS = ["recipe_seq", "facility", "output_qty", "batch_size", "ingredie
 def choose_recipes(ranked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per item: the rank-1 recipe ``c`` and the best-ranked recipe ``f`` away
     from the bulk facility, as structs. Items whose rank-1 recipe has no
-    ingredients are leaves and are left out."""
+    ingredients are leaves and are left out. A recipe without a positive
+    output cannot produce anything: as rank 1 it makes its item a leaf, and it
+    is never a fallback."""
     recipe = F.struct(*RECIPE_FIELDS)
-    chosen = ranked.where((F.col("rank") == 1) & (F.size("ingredients") > 0)) \
+    productive = F.coalesce(F.col("output_qty") > 0, F.lit(False))
+    chosen = ranked.where((F.col("rank") == 1) & (F.size("ingredients") > 0) & productive) \
         .select("item", recipe.alias("c"))
-    fallback = ranked.where(F.col("facility") != policy.bulk_facility).groupBy("item") \
+    fallback = ranked.where((F.col("facility") != policy.bulk_facility) & productive) \
+        .groupBy("item") \
         .agg(F.min_by(recipe, F.col("rank")).alias("f"))
     both = chosen.join(fallback, "item", "left")
     return bounded_broadcast(both, policy.broadcast_max_rows)
