@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from supplyplan.operators import catalog, exports, netting, orders, search, sites, sketches, tenants
 from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.plans import expansion, reports
+from supplyplan.session import checkpoint_dir
+from supplyplan.sources import state
 from supplyplan.workspace import Workspace
 
 # Catalog ---------------------------------------------------------------
@@ -383,3 +385,74 @@ def raw_material_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def facility_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs and cost per tenant and facility over all plans."""
     return reports.facility_workload(Workspace(spark, tables_dir).plan(False)[1])
+
+
+# Saved state -----------------------------------------------------------
+
+
+def _state_folder(spark: SparkSession, label: str) -> str:
+    return state.fresh_folder(checkpoint_dir(spark), label)
+
+
+def load_saved_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site records of each tenant's latest saved site document."""
+    return state.load_saved_sites(Workspace(spark, tables_dir).tables.state_docs)
+
+
+def load_saved_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory frame rows of the saved site records."""
+    return state.load_saved_stock(Workspace(spark, tables_dir).tables.state_docs)
+
+
+def load_saved_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines and links of each tenant's latest saved order document."""
+    return state.load_saved_orders(Workspace(spark, tables_dir).tables.state_docs)
+
+
+def state_doc_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved documents that cannot be loaded."""
+    return state.state_doc_errors(Workspace(spark, tables_dir).tables.state_docs)
+
+
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of saved site records that differ from the current record version."""
+    ws = Workspace(spark, tables_dir)
+    return state.schema_drift(ws.tables.state_docs, ws.policy)
+
+
+def conform_site_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved site records rewritten to the current version, after a
+    timestamped copy of the documents is kept."""
+    ws = Workspace(spark, tables_dir)
+    docs = ws.tables.state_docs
+    state.snapshot_state({"state_docs": docs}, _state_folder(spark, "snapshots"))
+    return state.conform_site_records(docs, ws.policy)
+
+
+def _state_tables(ws: Workspace) -> dict[str, DataFrame]:
+    return {"tenants": ws.config, "sites": ws.sites, "stock": ws.stock,
+            "order_lines": ws.order_lines, "order_links": ws.links}
+
+
+def save_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write tenants, sites, stock and orders partitioned by tenant into a
+    folder of the checkpoint location; returns the per-tenant write report."""
+    ws = Workspace(spark, tables_dir)
+    return state.write_state(_state_tables(ws), _state_folder(spark, "state"))
+
+
+def snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep a timestamped copy of every state table and the saved documents;
+    returns row counts per table and snapshot."""
+    ws = Workspace(spark, tables_dir)
+    tables = {**_state_tables(ws), "state_docs": ws.tables.state_docs}
+    folder = _state_folder(spark, "snapshots")
+    state.snapshot_state(tables, folder)
+    parts = [spark.read.parquet(f"{folder}/{name}").groupBy("snapshot_ts")
+             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"),
+                                                           "snapshot_ts", "rows")
+             for name in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
