@@ -22,12 +22,16 @@ class Tables:
     available through :meth:`raw`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self._overrides = dict(overrides or {})
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
+        if name in self._overrides:
+            return self._overrides[name]
         return read_source(self.spark, self.root, name)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -27,9 +27,9 @@ def _keep(df: DataFrame) -> DataFrame:
 
 class Workspace:
     def __init__(self, spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
-                 as_of: str | None = None):
+                 as_of: str | None = None, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
+        self.tables = Tables(spark, tables_dir, overrides)
         self.policy = policy
         self.as_of = as_of or spark.conf.get("supplyplan.as_of", DEFAULT_AS_OF)
         self._plans: dict[tuple[bool, bool], tuple[DataFrame, DataFrame]] = {}
