@@ -1,0 +1,130 @@
+"""Reading one named sheet from many spreadsheet workbooks (.xlsx).
+
+Workbooks are read as binary files and decoded on the executors, one
+workbook at a time, with the standard library's zip and XML readers: an
+.xlsx file is a zip of XML parts, where ``xl/workbook.xml`` names the
+sheets, ``xl/_rels/workbook.xml.rels`` maps them to their part and
+``xl/sharedStrings.xml`` holds the shared strings.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+CELLS_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("sheet", T.StringType()),
+    T.StructField("row_no", T.IntegerType()), T.StructField("col_no", T.IntegerType()),
+    T.StructField("value", T.StringType()), T.StructField("error", T.StringType())])
+
+# The decoder travels with the job by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _column_number(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def sheet_cells(content: bytes, sheet: str) -> list[tuple[int, int, str]]:
+    """(row, column, text) of every non-empty cell of ``sheet``."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        rid = None
+        for s in book.iter(f"{_MAIN}sheet"):
+            if s.get("name") == sheet:
+                rid = s.get(f"{_REL}id")
+        if rid is None:
+            raise KeyError(f"no sheet {sheet!r}")
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")
+                      if r.get("Id") == rid)
+        part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            strings = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in strings.iter(f"{_MAIN}si")]
+        cells = []
+        for row in ElementTree.fromstring(z.read(part)).iter(f"{_MAIN}row"):
+            r = int(row.get("r"))
+            for c in row.iter(f"{_MAIN}c"):
+                kind = c.get("t")
+                v = c.find(f"{_MAIN}v")
+                if kind == "s" and v is not None:
+                    value = shared[int(v.text)]
+                elif kind == "inlineStr":
+                    value = _text(c)
+                elif v is not None:
+                    value = v.text
+                else:
+                    continue
+                cells.append((r, _column_number(c.get("r")), value))
+        return cells
+
+
+def _decode(sheet: str):
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    for r, c, v in sheet_cells(bytes(content), sheet):
+                        out.append((path, sheet, r, c, v, None))
+                except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError) as e:
+                    out.append((path, sheet, None, None, None, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(out, columns=[f.name for f in CELLS_SCHEMA.fields])
+    return decode
+
+
+def read_workbook_cells(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+    """Every non-empty cell of ``sheet`` in every workbook under ``path``;
+    an unreadable workbook gives one row with ``error`` set."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx") \
+        .option("recursiveFileLookup", "true").load(path).select("path", "content")
+    return files.mapInPandas(_decode(sheet), CELLS_SCHEMA)
+
+
+def read_order_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """The ``Order`` sheet of every workbook as order lines: item and amount
+    by position (columns A and B), header row skipped, zero lines dropped."""
+    cells = read_workbook_cells(spark, path, "Order")
+    rows = cells.where(F.col("error").isNull() & (F.col("row_no") > 1)).groupBy("path", "row_no") \
+        .agg(F.max(F.when(F.col("col_no") == 1, F.col("value"))).alias("item"),
+             F.max(F.when(F.col("col_no") == 2, F.col("value"))).alias("amount_text"))
+    amount = F.col("amount_text").try_cast("double")
+    whole = F.when(amount == F.floor(amount), amount.cast("bigint"))
+    return rows.select("path", "row_no", "item", whole.alias("amount"), "amount_text") \
+        .where(F.col("amount").isNull() | (F.col("amount") != 0))
+
+
+def read_items_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The ``Items`` sheet: item name, category and units per pack."""
+    cells = read_workbook_cells(spark, path, "Items").where(F.col("error").isNull())
+    header = cells.where(F.col("row_no") == 1).select("path", "col_no", F.col("value").alias("h"))
+    named = cells.where(F.col("row_no") > 1).join(header, ["path", "col_no"])
+    rows = named.groupBy("path", "row_no").agg(F.map_from_entries(
+        F.collect_list(F.struct("h", "value"))).alias("m"))
+    return rows.select(F.col("m")["Item name"].alias("item"),
+                       F.col("m")["Category"].alias("category"),
+                       F.col("m")["Items per Crate"].try_cast("int").alias("units_per_pack"))
