@@ -1,28 +1,28 @@
 """Shared intermediates of the jobs, built once per run.
 
 A ``Workspace`` wraps one folder of stored tables. Each property builds one
-derived table from the sources. Narrow tables read by several later steps
-are persisted (memory, spilling to disk) so that, within one job, their
-lineage and above all the scan of the raw export bodies run once; a lost
-block is recomputed from lineage. Lineage is cut only inside the iterative
-loops (plan layers, graph closure), where it would otherwise grow.
+derived table from the sources. Tables read by several later steps are
+written once to the shared checkpoint folder (``_keep``): their lineage, and
+above all the scan of the raw export bodies, then runs once per job, later
+plans start from a short scan instead of re-planning the whole log replay,
+and a lost executor costs a re-read rather than a recomputation.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators import catalog, exports, netting, orders, sites
 from supplyplan.plans import expansion
 from supplyplan.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from supplyplan.session import cut_lineage
 from supplyplan.sources.tables import Tables
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(df)
 
 
 class Workspace:
