@@ -217,3 +217,36 @@ def recipe_cycle_items(prepared: DataFrame, ranked: DataFrame) -> DataFrame:
         .withColumn("in_chosen", F.lit(True))
     return every.join(chosen, "item", "left") \
         .select("item", F.coalesce("in_chosen", F.lit(False)).alias("in_chosen"))
+
+
+# Reference SQL (DuckDB, over the source tables as views) for the catalog
+# queries whose result plain SQL states directly; tests compare the jobs
+# with it.
+
+VALID_ITEM_NAMES_SQL = """
+SELECT DISTINCT item FROM (
+    SELECT item FROM item_sheet
+    UNION ALL
+    SELECT left(item, length(item) - 8) FROM item_sheet WHERE ends_with(item, ' (Crate)')
+) WHERE item IS NOT NULL
+"""
+
+RAW_RESOURCES_SQL = """
+SELECT DISTINCT item FROM item_sheet WHERE category = 'Raw resources'
+"""
+
+ORDER_TEMPLATE_SQL = """
+SELECT DISTINCT
+    CASE WHEN ends_with(item, ' (Crate)') THEN left(item, length(item) - 8) ELSE item END AS item,
+    CAST(0 AS BIGINT) AS amount
+FROM item_sheet
+"""
+
+BULK_BATCH_SIZES_SQL = """
+SELECT trim(CASE WHEN ends_with(item, ' (Crate)') THEN left(item, length(item) - 8)
+                 ELSE item END) AS item,
+       CAST(CASE WHEN bool_or(coalesce(facilities = 'Factory; MPF', false)) THEN 9 ELSE 5 END
+            AS INTEGER) AS batch_size
+FROM recipe_sheet
+GROUP BY 1
+"""

@@ -17,3 +17,14 @@ def due_reminders(timers: DataFrame, as_of: str) -> DataFrame:
     return timers.select("reminder_id", "user_id", "name",
                          due_at(F.col("set_at"), F.col("hours"), F.col("minutes")).alias("due_at")) \
         .where(F.col("due_at") <= F.to_timestamp(F.lit(as_of)))
+
+
+# Reference SQL (DuckDB) for the due reminders at the default cut-off; tests
+# compare the job with it.
+DUE_REMINDERS_SQL = """
+SELECT reminder_id, user_id, name, due_at FROM (
+    SELECT DISTINCT reminder_id, user_id, name,
+           set_at + hours * INTERVAL 1 HOUR + minutes * INTERVAL 1 MINUTE AS due_at
+    FROM timers)
+WHERE due_at <= TIMESTAMPTZ '2026-04-27 00:00:00+00'
+"""

@@ -211,3 +211,43 @@ def route_alerts(alerts: DataFrame, config: DataFrame) -> DataFrame:
     return alerts.join(config.select("tenant_id", "channel_id", "ping_role"), "tenant_id") \
         .select("cycle_id", "kind", "tenant_id", "site_name", "event_ts", "channel_id",
                 F.when(F.col("kind") == "urgent", F.col("ping_role")).alias("ping_role"))
+
+
+# Reference SQL (DuckDB) for the site queries whose result plain SQL states
+# directly; tests compare the jobs with it.
+
+LIVE_SITES_SQL = """
+WITH log AS (SELECT DISTINCT * FROM site_log),
+adds AS (
+    SELECT * FROM log WHERE op = 'add'
+    QUALIFY row_number() OVER (PARTITION BY tenant_id, site_name ORDER BY command_id DESC) = 1),
+dels AS (
+    SELECT tenant_id, site_name, max(command_id) AS del_id FROM log WHERE op = 'delete'
+    GROUP BY tenant_id, site_name),
+refs AS (
+    SELECT tenant_id, site_name, command_id AS ref_id, ts AS ref_ts FROM log WHERE op = 'refresh'
+    QUALIFY row_number() OVER (PARTITION BY tenant_id, site_name ORDER BY command_id DESC) = 1)
+SELECT a.tenant_id, a.site_name, a.command_id AS added_id, a.access_code, a.ttl_minutes,
+       a.warn_seconds, a.urgent_seconds,
+       CASE WHEN r.ref_id > a.command_id THEN r.ref_ts ELSE a.ts END
+           + a.ttl_minutes * INTERVAL 1 MINUTE AS expires_at,
+       CASE WHEN r.ref_id > a.command_id THEN r.ref_id END AS last_refresh_id
+FROM adds a
+LEFT JOIN dels d ON a.tenant_id = d.tenant_id AND a.site_name = d.site_name
+LEFT JOIN refs r ON a.tenant_id = r.tenant_id AND a.site_name = r.site_name
+WHERE d.del_id IS NULL OR d.del_id < a.command_id
+"""
+
+EXPIRY_STATUS_SQL = """
+WITH live AS (""" + LIVE_SITES_SQL + """),
+t AS (SELECT *, epoch_us(expires_at) - epoch_us(TIMESTAMPTZ '2026-04-27 00:00:00+00') AS left_us
+      FROM live)
+SELECT tenant_id, site_name, access_code, date_trunc('minute', expires_at) AS expires_minute,
+       CAST(floor(left_us / 1000000.0) AS BIGINT) AS seconds_left,
+       CASE WHEN expires_at IS NULL THEN NULL
+            WHEN left_us <= 0 THEN 'expired'
+            WHEN left_us < CAST(urgent_seconds AS BIGINT) * 1000000 THEN 'urgent'
+            WHEN left_us < CAST(warn_seconds AS BIGINT) * 1000000 THEN 'warning'
+            ELSE 'ok' END AS status
+FROM t
+"""

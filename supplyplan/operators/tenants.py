@@ -52,3 +52,27 @@ def tenant_overview(site_log: DataFrame, order_log: DataFrame, tenant_log: DataF
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("live_sites", "expired_sites", "live_orders", "short_lines")],
         F.coalesce("configured", F.lit(False)).alias("configured"))
+
+
+# Reference SQL (DuckDB) for the tenant queries whose result plain SQL states
+# directly; tests compare the jobs with it.
+
+TENANT_CONFIG_SQL = """
+SELECT tenant_id, access_role, channel_id, ping_role, ts AS configured_at
+FROM tenant_log
+QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY command_id DESC) = 1
+"""
+
+AUTHORIZED_SITES_SQL_TEMPLATE = """
+WITH config AS ({config}), live AS ({live})
+SELECT DISTINCT m.user_id, l.tenant_id, l.site_name, l.access_code
+FROM member_roles m
+JOIN config c ON m.tenant_id = c.tenant_id AND m.role_id = c.access_role
+JOIN live l ON l.tenant_id = m.tenant_id
+"""
+
+
+def authorized_sites_sql() -> str:
+    """Reference SQL for :func:`authorized_sites` over the source tables."""
+    from supplyplan.operators.sites import LIVE_SITES_SQL
+    return AUTHORIZED_SITES_SQL_TEMPLATE.format(config=TENANT_CONFIG_SQL, live=LIVE_SITES_SQL)
