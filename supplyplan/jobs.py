@@ -456,3 +456,9 @@ def snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def order_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per planned order: layers, runs, discounted cost and leaf shortfall."""
+    netting_rows, production = Workspace(spark, tables_dir).plan(False)
+    return reports.order_plan_summary(netting_rows, production)

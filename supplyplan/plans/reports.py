@@ -69,3 +69,22 @@ def contested_items(fulfillment: DataFrame, links: DataFrame, stock: DataFrame)
         .select(*SITE_KEYS, "item", "orders", "demand",
                 F.coalesce("stock", F.lit(0)).cast("bigint").alias("stock")) \
         .where(F.col("demand") > F.col("stock"))
+
+
+def order_plan_summary(netting: DataFrame, production: DataFrame) -> DataFrame:
+    """One row per planned order: layers used, production runs and discounted
+    cost over all layers, and the leaf shortfall still to be gathered."""
+    made = production.select(*ORDER_KEYS, "layer", "item").distinct()
+    leaves = netting.where(F.col("missing") > 0) \
+        .join(made, [*ORDER_KEYS, "layer", "item"], "left_anti") \
+        .groupBy(*ORDER_KEYS).agg(F.count(F.lit(1)).alias("leaf_lines"),
+                                  F.sum("missing").cast("bigint").alias("leaf_missing"))
+    runs = production.groupBy(*ORDER_KEYS, "layer", "item", "recipe_seq", "facility") \
+        .agg(F.max("runs").alias("runs"), F.max("cost_tenths").alias("cost_tenths")) \
+        .groupBy(*ORDER_KEYS).agg(F.sum("runs").cast("bigint").alias("runs"),
+                                  F.sum("cost_tenths").cast("bigint").alias("cost_tenths"))
+    layers = netting.groupBy(*ORDER_KEYS).agg((F.max("layer") + 1).cast("int").alias("layers"))
+    return layers.join(runs, ORDER_KEYS, "left").join(leaves, ORDER_KEYS, "left").select(
+        *ORDER_KEYS, "layers",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("runs", "cost_tenths", "leaf_lines", "leaf_missing")])

@@ -123,3 +123,12 @@ def test_choose_recipes_skips_leaf_rank_one(spark):
     assert rows(chosen, "item", "c.facility") == {
         ("Rifle", "Factory"), ("Truck", "Garage"), ("Tanker", "Small Assembly Station"),
         ("Plate", "Refinery")}
+
+
+def test_order_plan_summary(spark):
+    from supplyplan.plans.reports import order_plan_summary
+    prepared, demand, links, stock = _inputs(spark)
+    netting, production = plan_orders(demand, links, stock, catalog.rank_recipes(prepared))
+    # Runs 11 + 2 + 70 + 1 + 100 at 10 tenths each; ore is short on layers 2 and 3.
+    assert rows(order_plan_summary(netting, production), "layers", "runs", "cost_tenths",
+                "leaf_lines", "leaf_missing") == {(4, 184, 1840, 2, 340)}
