@@ -141,7 +141,8 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     watermark_us = state.getCurrentWatermarkMs() * 1000
     if not state.hasTimedOut:
         rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["op"] != HEARTBEAT].sort_values("command_id")
+        rows = rows[rows["op"] != HEARTBEAT]
+        rows = rows.assign(_order=rows["command_id"].map(_id)).sort_values("_order")
         for r in rows.itertuples(index=False):
             cmd = _id(r.command_id)
             if c.last_cmd is not None and cmd <= c.last_cmd:
