@@ -82,7 +82,7 @@ def _steps(value: Column, policy: Policy) -> Column:
 
 
 def upload_guard(metadata: DataFrame, site_log: DataFrame,
-                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                 policy: Policy = DEFAULT_POLICY, liveness: DataFrame | None = None) -> DataFrame:
     """Compare each upload to a live site with its site's anchor location.
 
     Within one incarnation of a site, the first upload and every override set
@@ -90,8 +90,11 @@ def upload_guard(metadata: DataFrame, site_log: DataFrame,
     anchor exactly and its coordinates are within the tolerance. Rejected
     uploads never move the anchor, so the anchor in force is simply the
     latest anchor-setting upload, carried forward in command order.
+    ``liveness`` may carry precomputed :func:`live_at` results covering these
+    uploads.
     """
-    liveness = live_at(metadata.select(*SITE_KEYS, "command_id"), site_log)
+    if liveness is None:
+        liveness = live_at(metadata.select(*SITE_KEYS, "command_id"), site_log)
     considered = metadata.join(liveness, [*SITE_KEYS, "command_id"]).where("live")
     inc = [*SITE_KEYS, "incarnation_id"]
     first = considered.groupBy(*inc).agg(F.min("command_id").alias("_first"))

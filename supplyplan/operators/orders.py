@@ -18,12 +18,22 @@ from supplyplan.policy import DEFAULT_POLICY, Policy
 ORDER_KEYS = ["tenant_id", "order_name"]
 
 
-def accepted_places(order_log: DataFrame, site_log: DataFrame) -> DataFrame:
-    """Place commands whose linked sites were all live at the command."""
+def place_probes(order_log: DataFrame) -> DataFrame:
+    """(tenant, linked site, command) of every place command, for :func:`live_at`."""
+    return order_log.where(F.col("op") == "place").select(
+        "tenant_id", F.explode(F.array_distinct("linked_sites")).alias("site_name"),
+        "command_id").where(F.col("site_name").isNotNull())
+
+
+def accepted_places(order_log: DataFrame, site_log: DataFrame,
+                    liveness: DataFrame | None = None) -> DataFrame:
+    """Place commands whose linked sites were all live at the command.
+    ``liveness`` may carry precomputed :func:`live_at` results."""
     places = order_log.where(F.col("op") == "place")
     links = places.select("tenant_id", "command_id",
                           F.explode(F.array_distinct("linked_sites")).alias("site_name"))
-    liveness = live_at(links.where(F.col("site_name").isNotNull()), site_log)
+    if liveness is None:
+        liveness = live_at(place_probes(order_log), site_log)
     dead = links.join(liveness, [*SITE_KEYS, "command_id"], "left") \
         .where(F.col("site_name").isNull() | ~F.coalesce(F.col("live"), F.lit(False))) \
         .select("command_id").distinct()
@@ -92,26 +102,30 @@ def unknown_order_items(accepted: DataFrame, valid_names: DataFrame,
         .select("command_id", "tenant_id", "order_name", "item").distinct()
 
 
-def live_order_links(accepted: DataFrame, state: DataFrame, timeline: DataFrame) -> DataFrame:
+def live_order_links(accepted: DataFrame, state: DataFrame, deletes: DataFrame) -> DataFrame:
     """The distinct linked sites of each live order, minus sites deleted
-    (while live) after the order was placed."""
+    (while live) after the order was placed. ``deletes`` holds the applied
+    delete commands (:func:`supplyplan.operators.sites.applied_deletes`)."""
     placed = accepted.join(state.select(*ORDER_KEYS, F.col("placed_id").alias("command_id")),
                            [*ORDER_KEYS, "command_id"], "left_semi")
     links = placed.select(*ORDER_KEYS, "command_id",
                           F.explode(F.array_distinct("linked_sites")).alias("site_name")) \
         .where(F.col("site_name").isNotNull())
-    deleted = timeline.where((F.col("op") == "delete") & F.col("applied")) \
-        .groupBy(*SITE_KEYS).agg(F.max("command_id").alias("_deleted"))
+    deleted = deletes.groupBy(*SITE_KEYS).agg(F.max("command_id").alias("_deleted"))
     return links.join(deleted, SITE_KEYS, "left") \
         .where(F.col("_deleted").isNull() | (F.col("_deleted") < F.col("command_id"))) \
         .select(*ORDER_KEYS, "site_name")
 
 
 def request_counts(lines: DataFrame, links: DataFrame, sites: DataFrame) -> DataFrame:
-    """Live orders asking for each exact item name at each live site."""
+    """Live orders asking for each exact item name at each live site.
+
+    Lines are unique per (order, item) and links per (order, site), so each
+    asking order appears once per (site, item) and a plain count, combined
+    map-side, gives the number of distinct orders."""
     asks = lines.select(*ORDER_KEYS, "item").join(links, ORDER_KEYS) \
         .join(sites.select(*SITE_KEYS), SITE_KEYS, "left_semi")
-    return asks.groupBy(*SITE_KEYS, "item").agg(F.count_distinct("order_name").alias("requests"))
+    return asks.groupBy(*SITE_KEYS, "item").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def contention(lines: DataFrame, links: DataFrame, counts: DataFrame) -> DataFrame:

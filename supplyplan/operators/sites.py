@@ -77,6 +77,22 @@ def live_at(probes: DataFrame, site_log: DataFrame) -> DataFrame:
         F.when(live, F.col("prev_add")).alias("incarnation_id"))
 
 
+def delete_probes(site_log: DataFrame) -> DataFrame:
+    """Probes for :func:`live_at` that ask whether a site was live just
+    before each of its delete commands (ids are integers, so ``id - 1``)."""
+    return site_log.where(F.col("op") == "delete").select(
+        *SITE_KEYS, (F.col("command_id") - 1).alias("command_id"))
+
+
+def applied_deletes(site_log: DataFrame, liveness: DataFrame) -> DataFrame:
+    """Delete commands that removed a live site, from :func:`live_at` results
+    that include :func:`delete_probes`."""
+    live_before = liveness.where("live").select(
+        *SITE_KEYS, (F.col("command_id") + 1).alias("command_id"))
+    return site_log.where(F.col("op") == "delete").select(*SITE_KEYS, "command_id") \
+        .join(live_before, [*SITE_KEYS, "command_id"], "left_semi")
+
+
 def live_sites(site_log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The sites live after the whole log, with their timer and expiry.
 

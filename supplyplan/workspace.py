@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyplan.operators import catalog, exports, netting, orders, sites
@@ -22,9 +23,16 @@ from supplyplan.sources.tables import Tables
 
 
 def _keep(df: DataFrame) -> DataFrame:
+    """Materialize a table with a long lineage in the checkpoint folder."""
     return cut_lineage(df)
 
 
+def _reuse(df: DataFrame) -> DataFrame:
+    """Persist a table whose lineage is already short (a lookup, or built
+    from materialized tables): reuse without another write."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
                  as_of: str | None = None, overrides: dict[str, DataFrame] | None = None):
@@ -41,11 +49,11 @@ class Workspace:
 
     @cached_property
     def valid_names(self) -> DataFrame:
-        return _keep(catalog.valid_items(self.items, self.policy))
+        return _reuse(catalog.valid_items(self.items, self.policy))
 
     @cached_property
     def packs(self) -> DataFrame:
-        return _keep(catalog.pack_units(self.items, self.policy))
+        return _reuse(catalog.pack_units(self.items, self.policy))
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -65,10 +73,6 @@ class Workspace:
     def site_log(self) -> DataFrame:
         return self.tables.site_log
 
-    @cached_property
-    def timeline(self) -> DataFrame:
-        return sites.site_timeline(self.site_log, self.policy)
-
     @cached_property
     def sites(self) -> DataFrame:
         return _keep(sites.live_sites(self.site_log, self.policy))
@@ -95,13 +99,24 @@ class Workspace:
     def metadata(self) -> DataFrame:
         return exports.upload_metadata(self.gated)
 
+    @cached_property
+    def liveness(self) -> DataFrame:
+        """Whether each upload's site, each order's linked sites and each
+        deleted site were live at that command: one ordered pass over the
+        site log for all three."""
+        probes = self.metadata.select(*sites.SITE_KEYS, "command_id") \
+            .unionByName(orders.place_probes(self.tables.order_log)) \
+            .unionByName(sites.delete_probes(self.site_log))
+        return _keep(sites.live_at(probes, self.site_log))
+
     @cached_property
     def guard(self) -> DataFrame:
-        return _keep(exports.upload_guard(self.metadata, self.site_log, self.policy))
+        return _keep(exports.upload_guard(self.metadata, self.site_log, self.policy,
+                                          self.liveness))
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return _keep(exports.upload_verdicts(self.gated, self.guard))
+        return _reuse(exports.upload_verdicts(self.gated, self.guard))
 
     def lines_of(self, uploads: DataFrame) -> DataFrame:
         return exports.export_lines(self.tables.raw("export_files"), uploads, self.valid_names,
@@ -114,7 +129,7 @@ class Workspace:
 
     @cached_property
     def current_uploads(self) -> DataFrame:
-        return _keep(exports.current_uploads(self.verdicts, self.sites, rank=1))
+        return _reuse(exports.current_uploads(self.verdicts, self.sites, rank=1))
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -132,11 +147,12 @@ class Workspace:
     # Orders ------------------------------------------------------------
     @cached_property
     def accepted_places(self) -> DataFrame:
-        return _keep(orders.accepted_places(self.tables.order_log, self.site_log))
+        return _keep(orders.accepted_places(self.tables.order_log, self.site_log,
+                                            self.liveness))
 
     @cached_property
     def order_state(self) -> DataFrame:
-        return _keep(orders.order_state(self.tables.order_log, self.accepted_places))
+        return _reuse(orders.order_state(self.tables.order_log, self.accepted_places))
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -145,8 +161,8 @@ class Workspace:
 
     @cached_property
     def links(self) -> DataFrame:
-        return _keep(orders.live_order_links(self.accepted_places, self.order_state,
-                                                   self.timeline))
+        deletes = sites.applied_deletes(self.site_log, self.liveness)
+        return _keep(orders.live_order_links(self.accepted_places, self.order_state, deletes))
 
     @cached_property
     def request_counts(self) -> DataFrame:
@@ -154,7 +170,7 @@ class Workspace:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return _keep(netting.order_demand(self.order_lines, self.packs, self.policy))
+        return _reuse(netting.order_demand(self.order_lines, self.packs, self.policy))
 
     @cached_property
     def pools(self) -> DataFrame:
