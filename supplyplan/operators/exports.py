@@ -17,6 +17,7 @@ from supplyplan.functions.joins import bounded_broadcast
 from supplyplan.functions.running import carry
 from supplyplan.functions.text import (DIGITS, INTEGER, csv_pair, explode_lines, first_line,
                                        is_blank, utf8_text)
+from supplyplan.functions.times import utc, utc_text
 from supplyplan.operators.sites import SITE_KEYS, live_at
 from supplyplan.policy import DEFAULT_POLICY, Policy
 
@@ -57,7 +58,7 @@ def parse_header(header: Column) -> Column:
     def group(i: int) -> Column:
         return F.regexp_extract(header, HEADER_PATTERN, i)
     x, y = group(5).try_cast("double"), group(6).try_cast("double")
-    exported_at = F.try_to_timestamp(group(7), F.lit(EXPORT_TIME_FORMAT))
+    exported_at = utc_text(group(7), EXPORT_TIME_FORMAT)
     ok = (header.rlike(HEADER_PATTERN) & x.between(0.0, 1.0) & y.between(0.0, 1.0)
           & exported_at.isNotNull())
     return F.when(ok, F.struct(
@@ -236,7 +237,7 @@ def export_quarantine(verdicts: DataFrame) -> DataFrame:
 
 
 def _age_parts(exported_at: Column, as_of: str) -> tuple[Column, Column, Column, Column]:
-    now = F.to_timestamp(F.lit(as_of))
+    now = utc(as_of)
     s = F.floor((F.unix_micros(now) - F.unix_micros(exported_at)) / F.lit(1_000_000.0)).cast("bigint")
     days = F.floor(s / F.lit(86400)).cast("bigint")
     hours = F.floor(F.pmod(s, F.lit(86400)) / F.lit(3600)).cast("bigint")
@@ -259,7 +260,7 @@ def snapshot_age(sites: DataFrame, uploads: DataFrame, as_of: str) -> DataFrame:
 
 def stale_sites(ages: DataFrame, as_of: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Live sites never exported or exported more than the threshold ago."""
-    now = F.to_timestamp(F.lit(as_of))
+    now = utc(as_of)
     micros = F.unix_micros(now) - F.unix_micros(F.col("exported_at"))
     limit = policy.stale_after_hours * 3_600_000_000
     return ages.where(F.col("exported_at").isNull() | (micros > limit)).select(

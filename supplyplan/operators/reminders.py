@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplyplan.functions.times import utc
+
 
 def due_at(set_at: Column, hours: Column, minutes: Column) -> Column:
     """``set_at + hours + minutes``, taken literally (negative hours and
@@ -16,7 +18,7 @@ def due_reminders(timers: DataFrame, as_of: str) -> DataFrame:
     """Reminders due at ``as_of``, one row per reminder."""
     return timers.select("reminder_id", "user_id", "name",
                          due_at(F.col("set_at"), F.col("hours"), F.col("minutes")).alias("due_at")) \
-        .where(F.col("due_at") <= F.to_timestamp(F.lit(as_of)))
+        .where(F.col("due_at") <= utc(as_of))
 
 
 # Reference SQL (DuckDB) for the due reminders at the default cut-off; tests

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.running import carry
+from supplyplan.functions.times import utc, utc_day
 from supplyplan.policy import DEFAULT_POLICY, Policy
 
 SITE_KEYS = ["tenant_id", "site_name"]
@@ -139,7 +140,7 @@ def site_cycles(site_log: DataFrame, as_of: str, policy: Policy = DEFAULT_POLICY
         expires_at.alias("expires_at"),
         F.col("incarnation.warn_seconds").alias("warn_seconds"),
         F.col("incarnation.urgent_seconds").alias("urgent_seconds"),
-        F.coalesce(F.col("next.ts"), F.to_timestamp(F.lit(as_of))).alias("end_ts"),
+        F.coalesce(F.col("next.ts"), utc(as_of)).alias("end_ts"),
         F.col("next.op").alias("end_op"),
         F.col("next.actor_id").alias("end_actor_id"),
         F.col("next.command_id").alias("end_id"))
@@ -185,7 +186,7 @@ def alert_history(site_log: DataFrame, as_of: str, policy: Policy = DEFAULT_POLI
 def expiry_status(sites: DataFrame, as_of: str) -> DataFrame:
     """Every live site with its expiry, seconds left and status at ``as_of``.
     A site added without a timer has no expiry and a null status."""
-    now = F.to_timestamp(F.lit(as_of))
+    now = utc(as_of)
     left_micros = F.unix_micros(F.col("expires_at")) - F.unix_micros(now)
     status = (F.when(F.col("expires_at").isNull(), F.lit(None))
               .when(F.col("expires_at") <= now, "expired")
@@ -214,7 +215,7 @@ def daily_site_activity(site_log: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     """Per tenant and UTC day: adds, applied refreshes and deletes, and ignored commands."""
     t = site_timeline(site_log, policy)
     op, applied = F.col("op"), F.col("applied")
-    return t.groupBy("tenant_id", F.to_date("ts").alias("day")).agg(
+    return t.groupBy("tenant_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.when(op == "add", 1)).alias("adds"),
         F.count(F.when((op == "refresh") & applied, 1)).alias("refreshes"),
         F.count(F.when((op == "delete") & applied, 1)).alias("deletes"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from supplyplan.functions.times import utc
 from supplyplan.schemas import SOURCE_SCHEMAS
 
 ALERT_SCHEMA = T.StructType([
@@ -37,10 +38,18 @@ _SITE_STATE = T.StructType([T.StructField(n, t) for n, t in [
     ("start_us", T.LongType()), ("expires_us", T.LongType()), ("warned", T.BooleanType()),
     ("urgented", T.BooleanType())]])
 
+# What the per-key functions emit: times as UTC epoch microseconds, turned
+# into timestamps by Spark, so pandas never sees session-local wall time.
+_ALERT_ROWS = T.StructType([f if f.name != "event_ts" else T.StructField("event_us", T.LongType())
+                            for f in ALERT_SCHEMA.fields])
+
 REMINDER_SCHEMA = T.StructType([
     T.StructField("reminder_id", T.LongType()), T.StructField("user_id", T.LongType()),
     T.StructField("name", T.StringType()), T.StructField("fired_at", T.TimestampType())])
 
+_REMINDER_ROWS = T.StructType([f if f.name != "fired_at" else T.StructField("fired_us", T.LongType())
+                               for f in REMINDER_SCHEMA.fields])
+
 _REMINDER_STATE = T.StructType([T.StructField(n, t) for n, t in [
     ("user_id", T.LongType()), ("name", T.StringType()), ("due_us", T.LongType()),
     ("set_us", T.LongType()), ("fired", T.BooleanType())]])
@@ -52,12 +61,6 @@ HEARTBEAT = "heartbeat"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _ts(us: int) -> pd.Timestamp:
-    return pd.Timestamp(us * 1000)
 
 
 def _exact_ids(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -117,10 +120,10 @@ class _Cycle:
             return t is not None and (end_us >= t if inclusive_end else end_us > t)
         if not self.warned and beyond(w):
             self.warned = True
-            out.append((*key, self.cycle_id, "warning", _ts(w), None))
+            out.append((*key, self.cycle_id, "warning", w, None))
         if self.warned and not self.urgented and beyond(u):
             self.urgented = True
-            out.append((*key, self.cycle_id, "urgent", _ts(u), None))
+            out.append((*key, self.cycle_id, "urgent", u, None))
 
     def next_deadline(self) -> int | None:
         w, u = self.thresholds()
@@ -148,16 +151,16 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
             if c.last_cmd is not None and cmd <= c.last_cmd:
                 continue
             c.last_cmd = cmd
-            ts_us = _us(r.ts)
+            ts_us = int(r.ts_us_utc)
             if r.op == "add" or (c.live and r.op in ("refresh", "delete")):
                 if c.cycle_id is not None:
                     c.fire_until(ts_us, out, key)
                     if r.op == "refresh":
                         actor = _id(r.actor_id)
                         if c.warned:
-                            out.append((*key, c.cycle_id, "resolved", _ts(ts_us), actor))
+                            out.append((*key, c.cycle_id, "resolved", ts_us, actor))
                         if c.urgented:
-                            out.append((*key, c.cycle_id, "retracted", _ts(ts_us), actor))
+                            out.append((*key, c.cycle_id, "retracted", ts_us, actor))
                 if r.op == "delete":
                     c.live, c.cycle_id, c.start_us, c.expires_us = False, None, None, None
                     continue
@@ -176,18 +179,21 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if deadline is not None:
         state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
-        yield _frame(out, ALERT_SCHEMA)
+        yield _frame(out, _ALERT_ROWS)
 
 
 def expiry_alerts(site_changes: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
     """Alerts from a stream of site commands (and heartbeats); the streaming
     twin of :func:`supplyplan.operators.sites.alert_history`."""
     return (_exact_ids(site_changes, ["command_id", "actor_id"])
+            .withColumn("ts_us_utc", F.unix_micros("ts"))
             .withColumn("_event_time", _event_time(lateness_seconds))
             .withWatermark("_event_time", f"{lateness_seconds} seconds")
             .groupBy("tenant_id", "site_name")
-            .applyInPandasWithState(_expiry_state_fn, ALERT_SCHEMA, _SITE_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(_expiry_state_fn, _ALERT_ROWS, _SITE_STATE, "append",
+                                    GroupStateTimeout.EventTimeTimeout)
+            .select("tenant_id", "site_name", "cycle_id", "kind",
+                    F.timestamp_micros("event_us").alias("event_ts"), "actor_id"))
 
 
 def _reminder_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
@@ -202,13 +208,14 @@ def _reminder_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
         rows = rows[rows["op"] != HEARTBEAT]
         if len(rows):
             r = rows.iloc[0]
-            due = _us(r["set_at"]) + (int(r["hours"]) * 3600 + int(r["minutes"]) * 60) * 1_000_000
-            current = (_id(r["user_id"]), r["name"], due, _us(r["set_at"]), False)
+            set_us = int(r["set_us_utc"])
+            due = set_us + (int(r["hours"]) * 3600 + int(r["minutes"]) * 60) * 1_000_000
+            current = (_id(r["user_id"]), r["name"], due, set_us, False)
     if current is None:
         return
     user_id, name, due, set_us, fired = current
     if not fired and watermark_us > due:
-        out.append((reminder_id, user_id, name, _ts(due)))
+        out.append((reminder_id, user_id, name, due))
         fired = True
     if fired and watermark_us > set_us:
         # Copies stamped before the watermark are dropped as late: forget it.
@@ -218,7 +225,7 @@ def _reminder_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
         deadline = set_us if fired else due
         state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
-        yield _frame(out, REMINDER_SCHEMA)
+        yield _frame(out, _REMINDER_ROWS)
 
 
 def reminder_alerts(timers: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
@@ -228,11 +235,14 @@ def reminder_alerts(timers: DataFrame, lateness_seconds: int = 86_400) -> DataFr
     event_time = F.when(F.col("op") == HEARTBEAT,
                         F.col("set_at") + F.make_dt_interval(secs=F.lit(lateness_seconds))) \
         .otherwise(F.col("set_at"))
-    return (_exact_ids(timers, ["user_id"]).withColumn("_event_time", event_time)
+    return (_exact_ids(timers, ["user_id"]).withColumn("set_us_utc", F.unix_micros("set_at"))
+            .withColumn("_event_time", event_time)
             .withWatermark("_event_time", f"{lateness_seconds} seconds")
             .groupBy("reminder_id")
-            .applyInPandasWithState(_reminder_state_fn, REMINDER_SCHEMA, _REMINDER_STATE,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(_reminder_state_fn, _REMINDER_ROWS, _REMINDER_STATE,
+                                    "append", GroupStateTimeout.EventTimeTimeout)
+            .select("reminder_id", "user_id", "name",
+                    F.timestamp_micros("fired_us").alias("fired_at")))
 
 
 # Sources and runs -------------------------------------------------------
@@ -244,7 +254,7 @@ TIMER_STREAM_SCHEMA = T.StructType(SOURCE_SCHEMAS["timers"].fields + [T.StructFi
 def heartbeat_rows(spark: SparkSession, at: str, schema: T.StructType, time_col: str) -> DataFrame:
     """One heartbeat row in ``schema`` stamped ``at``."""
     cols = [F.lit(HEARTBEAT).alias(f.name) if f.name == "op"
-            else F.to_timestamp(F.lit(at)).alias(f.name) if f.name == time_col
+            else utc(at).alias(f.name) if f.name == time_col
             else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     return spark.range(1).select(*cols)
 

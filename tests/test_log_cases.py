@@ -184,3 +184,16 @@ def test_pages(spark):
 def test_default_policy_constants():
     assert DEFAULT_POLICY.bulk_cost_prefix_tenths[9] == 55
     assert DEFAULT_POLICY.max_upload_bytes == 50_000
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        test_expiry_cycles(spark)
+        test_upload_guard_sequence(spark)
+        activity = sites.daily_site_activity(spark.createDataFrame(
+            [_add(1, "late", hours=23.5)], SOURCE_SCHEMAS["site_log"])).first()
+        assert activity.day == dt.date(2026, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
