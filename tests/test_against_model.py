@@ -95,3 +95,75 @@ def test_plan(spark, case, bulk_first):
                 "drawn", "missing") == want_netting
     assert _set(production, "tenant_id", "order_name", "layer", "item", "recipe_seq", "facility",
                 "runs", "cost_tenths", "below_minimum", "ingredient", "amount") == want_production
+
+
+def test_approx_distinct_items_within_five_percent(spark, case):
+    root, model = case
+    exact: dict[int, set] = {}
+    for t, _s, item, amount, _c in model.current_stock():
+        if amount > 0:
+            exact.setdefault(t, set()).add(item)
+    got = {r.tenant_id: r.items_estimate for r in jobs.approx_distinct_items(spark, root).collect()}
+    assert set(got) == set(exact)
+    for t, items in exact.items():
+        assert abs(got[t] - len(items)) <= 0.05 * len(items), t
+
+
+def test_approx_stock_quantiles_within_rank_window(spark, case):
+    import math
+    root, model = case
+    values: dict[str, list[int]] = {}
+    for k, u in model.current_uploads().items():
+        for item, n in model.unpack(u["lines"]).items():
+            if n > 0:
+                values.setdefault(item, []).append(n)
+    got = {r.item: r for r in jobs.approx_stock_quantiles(spark, root).collect()}
+    assert set(got) == set(values)
+    for item, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[item].sites == n
+        for p, v in ((0.5, got[item].p50), (0.9, got[item].p90)):
+            rank = math.ceil(p * n)
+            allowed = {vs[i - 1] for i in range(1, n + 1) if abs(i - rank) <= max(1, 0.01 * n)}
+            assert v in allowed, (item, p)
+
+
+def test_site_refresh_gaps(spark, case):
+    root, model = case
+    as_of = dt.datetime.fromisoformat(DEFAULT_AS_OF)
+    cycles = model.cycles + [dict(c, end=as_of, end_op=None) for c in model.open_cycles.values()]
+    want = {}
+    for c in cycles:
+        key = c["key"]
+        refs, lapses, gap = want.get(key, (0, 0, None))
+        if c["end_op"] == "refresh":
+            refs += 1
+            if c["expires"] is not None and c["end"] >= c["expires"]:
+                lapses += 1
+            hours = (c["end"] - c["start"]).total_seconds() / 3600
+            gap = hours if gap is None else max(gap, hours)
+        want[key] = (refs, lapses, gap)
+    got = {(r.tenant_id, r.site_name): (r.refreshes, r.lapses, r.max_gap_hours)
+           for r in jobs.site_refresh_gaps(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, (refs, lapses, gap) in want.items():
+        assert got[key][:2] == (refs, lapses), key
+        assert (got[key][2] is None) == (gap is None)
+        if gap is not None:
+            assert abs(got[key][2] - gap) < 1e-6
+
+
+def test_order_status(spark, case):
+    root, model = case
+    stock = {k: u["lines"] for k, u in model.current_uploads().items()}
+    links = model.links()
+    want = set()
+    for key, lines in model.order_lines().items():
+        for item, n in lines.items():
+            held = {s: stock.get((key[0], s), {}).get(item, 0) for s in links[key]}
+            total = sum(held.values())
+            want.add((key[0], key[1], item, n, tuple(sorted(held.items())), total, max(n - total, 0)))
+    got = {(r.tenant_id, r.order_name, r.item, r.ordered, tuple(sorted(r.site_stock.items())),
+            r.total, r.needed) for r in jobs.order_status(spark, root).collect()}
+    assert got == want
