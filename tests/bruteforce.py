@@ -72,6 +72,8 @@ class Model:
         self.cycles = []
         open_cycle: dict[tuple, dict] = {}
         orders: dict[tuple, dict] = {}
+        self.site_created: dict[tuple, int] = {}
+        self.order_created: dict[tuple, int] = {}
         self.accepted_places = []
         applied_deletes: dict[tuple, list] = defaultdict(list)
         for cid, kind, r in events:
@@ -80,6 +82,8 @@ class Model:
                 ts = naive(r["ts"])
                 if r["op"] == "add":
                     self._close(open_cycle, key, ts, "add", r)
+                    if key not in live:
+                        self.site_created[key] = cid
                     live[key] = dict(added_id=cid, access_code=r["access_code"],
                                      ttl=r["ttl_minutes"], warn=r["warn_seconds"],
                                      urgent=r["urgent_seconds"],
@@ -109,6 +113,8 @@ class Model:
                     names = list(dict.fromkeys(r["linked_sites"] or []))
                     if all((r["tenant_id"], n) in live for n in names):
                         self.accepted_places.append(r)
+                        if key not in orders:
+                            self.order_created[key] = cid
                         orders[key] = dict(placed=r, links=names)
                 else:
                     orders.pop(key, None)

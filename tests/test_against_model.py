@@ -167,3 +167,56 @@ def test_order_status(spark, case):
     got = {(r.tenant_id, r.order_name, r.item, r.ordered, tuple(sorted(r.site_stock.items())),
             r.total, r.needed) for r in jobs.order_status(spark, root).collect()}
     assert got == want
+
+
+def test_search_names(spark, case):
+    root, model = case
+    names = [(k[0], "site", k[1], model.site_created[k]) for k in model.live] + \
+            [(k[0], "order", k[1], model.order_created[k]) for k in model.orders]
+    want = set()
+    for term in ("depot", "north", "1", "op"):
+        groups: dict[tuple, list] = {}
+        for tenant, kind, name, created in names:
+            if term.lower() in name.lower():
+                groups.setdefault((tenant, kind), []).append((created, name))
+        for (tenant, kind), found in groups.items():
+            for rank, (_c, name) in enumerate(sorted(found)[:10], start=1):
+                want.add((tenant, term, kind, rank, name))
+    assert rows(jobs.search_names(spark, root)) == want
+
+
+def test_stock_deltas(spark, case):
+    root, model = case
+    want = set()
+    for key, site in model.live.items():
+        mine = sorted((u for u in model.accepted_uploads.get(key, [])
+                       if u["added_id"] == site["added_id"]), key=lambda u: u["command_id"])
+        if len(mine) < 2:
+            continue
+        prev, cur = mine[-2], mine[-1]
+        for item in set(prev["lines"]) | set(cur["lines"]):
+            p, c = prev["lines"].get(item, 0), cur["lines"].get(item, 0)
+            want.add((key[0], key[1], item, p, c, c - p, prev["command_id"], cur["command_id"]))
+    assert rows(jobs.stock_deltas(spark, root)) == want
+
+
+def test_contested_items_and_overview(spark, case):
+    root, model = case
+    stock = {k: model.unpack(u["lines"]) for k, u in model.current_uploads().items()}
+    demand = {k: model.unpack(v) for k, v in model.order_lines().items()}
+    per_site: dict[tuple, list] = {}
+    for key, sites_ in model.links().items():
+        for s in sites_:
+            for item, req in demand.get(key, {}).items():
+                per_site.setdefault((key[0], s, item), []).append(req)
+    want = set()
+    for (t, s, item), reqs in per_site.items():
+        held = stock.get((t, s), {}).get(item, 0)
+        if len(reqs) >= 2 and sum(reqs) > held:
+            want.add((t, s, item, len(reqs), sum(reqs), held))
+    assert rows(jobs.contested_items(spark, root)) == want
+    overview = {r.tenant_id: (r.live_sites, r.live_orders) for r in
+                jobs.tenant_overview(spark, root).collect()}
+    for t, (n_sites, n_orders) in overview.items():
+        assert n_sites == sum(1 for k in model.live if k[0] == t)
+        assert n_orders == sum(1 for k in model.orders if k[0] == t)
