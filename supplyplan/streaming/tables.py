@@ -10,10 +10,13 @@ effect and no file is ever rewritten or removed.
   is order-independent, so a batch holding a later command than one still to
   come is simply completed when that command arrives.
 * Request counts and export intake append the raw commands to a log
-  partitioned by tenant, then recompute the tenants the batch touched from
-  their whole log and append that version of their result. Readers keep, per
-  tenant, the newest version; a tenant whose result became empty gets a
-  marker row, so rows that fall to nothing disappear.
+  partitioned by tenant, then recompute the scopes the batch touched from
+  their whole log and append that version of their result. A scope is the
+  smallest unit whose result depends only on its own commands: a site for
+  export intake (liveness and anchors are per site), a tenant for request
+  counts (orders link several sites). Readers keep, per scope, the newest
+  version; a scope whose result became empty gets a marker row, so rows that
+  fall to nothing disappear.
 """
 
 from __future__ import annotations
@@ -83,21 +86,23 @@ def live_sites_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
 MARKER = "_tenant_version"
 
 
-class TenantRecompute:
+class ScopedRecompute:
     """``foreachBatch`` handler: log the batch's commands by tenant, recompute
-    the touched tenants and append their new result version.
+    the touched scopes and append their new result version.
 
     ``logs`` maps a ``source`` value of the batch rows to the log name (a
     source table name, e.g. ``site_log``); ``compute`` receives those logs
-    restricted to the touched tenants and returns ``{output name: frame}``,
-    each frame with a ``tenant_id`` column.
+    restricted to the touched scopes and returns ``{output name: frame}``,
+    each frame with the ``scope`` columns (``tenant_id`` by default).
     """
 
     def __init__(self, root: str, logs: dict[str, str],
-                 compute: Callable[[SparkSession, dict[str, DataFrame]], dict[str, DataFrame]]):
+                 compute: Callable[[SparkSession, dict[str, DataFrame]], dict[str, DataFrame]],
+                 scope: tuple[str, ...] = ("tenant_id",)):
         self.root = root.rstrip("/")
         self.logs = logs
         self.compute = compute
+        self.scope = list(scope)
 
     def log_dir(self, name: str) -> str:
         return f"{self.root}/log/{name}"
@@ -108,7 +113,10 @@ class TenantRecompute:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        touched = batch.where(F.col("tenant_id").isNotNull()).select("tenant_id").distinct()
+        known = F.lit(True)
+        for c in self.scope:
+            known = known & F.col(c).isNotNull()
+        touched = batch.where(known).select(*self.scope).distinct()
         if touched.isEmpty():
             batch.unpersist()
             return
@@ -121,24 +129,25 @@ class TenantRecompute:
             schema = SOURCE_SCHEMAS[name]
             if _exists(spark, self.log_dir(name)):
                 log = spark.read.schema(schema).parquet(self.log_dir(name))
-                logs[name] = log.join(touched, "tenant_id", "left_semi").select(
+                logs[name] = log.join(touched, self.scope, "left_semi").select(
                     *[f.name for f in schema.fields])
             else:
                 logs[name] = spark.createDataFrame([], schema)
         for out_name, result in self.compute(spark, logs).items():
-            marker = touched.select("tenant_id", F.lit(True).alias(MARKER))
+            marker = touched.select(*self.scope, F.lit(True).alias(MARKER))
             versioned = result.withColumn(MARKER, F.lit(False)).unionByName(
                 marker, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             versioned.write.mode("append").partitionBy("batch_id").parquet(self.out_dir(out_name))
         batch.unpersist()
 
 
-def latest_by_tenant(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per tenant, the rows of its newest result version."""
+def latest_version(spark: SparkSession, out_dir: str,
+                   scope: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
+    """Per scope, the rows of its newest result version."""
     rows = spark.read.parquet(out_dir)
-    newest = rows.where(F.col(MARKER)).groupBy("tenant_id").agg(F.max("batch_id").alias("_newest"))
+    newest = rows.where(F.col(MARKER)).groupBy(*scope).agg(F.max("batch_id").alias("_newest"))
     # A replayed batch appends an identical copy of its version: keep one.
-    return rows.join(newest, "tenant_id").where(
+    return rows.join(newest, list(scope)).where(
         (F.col("batch_id") == F.col("_newest")) & ~F.col(MARKER)) \
         .drop("_newest", MARKER, "batch_id").distinct()
 
@@ -167,9 +176,13 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 
 
+SITE_SCOPE = ("tenant_id", "site_name")
+
+
 def request_count_outputs(tables_dir: str):
-    """``compute`` for :class:`TenantRecompute`: request counts of the touched
-    tenants from their site and order logs (catalog from ``tables_dir``)."""
+    """``compute`` for :class:`ScopedRecompute` (tenant scope): request counts
+    of the touched tenants from their site and order logs (catalog from
+    ``tables_dir``)."""
     def compute(spark: SparkSession, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
         from supplyplan.workspace import Workspace
         ws = Workspace(spark, tables_dir, overrides=logs)
@@ -178,8 +191,9 @@ def request_count_outputs(tables_dir: str):
 
 
 def export_intake_outputs(tables_dir: str):
-    """``compute`` for :class:`TenantRecompute`: current stock, verdicts and
-    rejects of the touched tenants from their site log and exports."""
+    """``compute`` for :class:`ScopedRecompute` (site scope,
+    :data:`SITE_SCOPE`): current stock, verdicts and rejects of the touched
+    sites from their site log and exports."""
     def compute(spark: SparkSession, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
         from supplyplan.operators import exports
         from supplyplan.workspace import Workspace
