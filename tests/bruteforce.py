@@ -119,6 +119,7 @@ class Model:
                 else:
                     orders.pop(key, None)
         self.live = live
+        self.final_anchors = anchors
         self.open_cycles = open_cycle
         self.orders = orders
         self.applied_deletes = applied_deletes
@@ -297,14 +298,18 @@ class Model:
             out[key] = pool
         return out
 
-    def plan(self, chosen: dict[str, dict], fallback: dict[str, dict]):
+    def plan(self, chosen: dict[str, dict], fallback: dict[str, dict], uncovered_only=False):
         """Sequential plan per order; ``chosen``/``fallback`` map item to a
-        recipe dict with facility, output_qty, batch_size, recipe_seq, ingredients."""
+        recipe dict with facility, output_qty, batch_size, recipe_seq, ingredients.
+        With ``uncovered_only`` layer 0 holds only the lines the pool does not
+        cover, at their full amount."""
         netting, production = set(), set()
         pools = self.pools()
         for key, lines in self.order_lines().items():
             pool = dict(pools.get(key, {}))
             demand = self.unpack(lines)
+            if uncovered_only:
+                demand = {i: r for i, r in demand.items() if r > pool.get(i, 0)}
             layer = 0
             while demand:
                 nxt: dict[str, int] = defaultdict(int)

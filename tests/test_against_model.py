@@ -220,3 +220,61 @@ def test_contested_items_and_overview(spark, case):
     for t, (n_sites, n_orders) in overview.items():
         assert n_sites == sum(1 for k in model.live if k[0] == t)
         assert n_orders == sum(1 for k in model.orders if k[0] == t)
+
+
+def _recipes(ws, bulk_first):
+    recipes = [r.asDict(recursive=True) for r in ws.ranked(bulk_first).collect()]
+    for r in recipes:
+        r["ingredients"] = [(i["qty"], i["ingredient"]) for i in r["ingredients"]]
+    productive = [r for r in recipes if (r["output_qty"] or 0) > 0]
+    chosen = {r["item"]: r for r in productive if r["rank"] == 1 and r["ingredients"]}
+    fallback = {}
+    for r in sorted(productive, key=lambda r: r["rank"]):
+        if r["facility"] != "MPF":
+            fallback.setdefault(r["item"], r)
+    return chosen, fallback
+
+
+def test_uncovered_plan_and_remaining_stock(spark, case):
+    root, model = case
+    ws = Workspace(spark, root)
+    chosen, fallback = _recipes(ws, False)
+    want, _ = model.plan(chosen, fallback, uncovered_only=True)
+    assert _set(jobs.plan_uncovered_lines(spark, root)) == want
+    netting, _ = model.plan(chosen, fallback)
+    drawn: dict[tuple, int] = {}
+    for t, o, _layer, item, _req, _avail, d, _miss in netting:
+        drawn[(t, o, item)] = drawn.get((t, o, item), 0) + d
+    expected = set()
+    for key, pool in model.pools().items():
+        for item, pooled in pool.items():
+            d = drawn.get((key[0], key[1], item), 0)
+            expected.add((key[0], key[1], item, pooled, d, max(pooled - d, 0)))
+    assert _set(jobs.remaining_stock(spark, root)) == expected
+
+
+def test_snapshot_ages_and_locations(spark, case):
+    root, model = case
+    as_of = dt.datetime.fromisoformat(DEFAULT_AS_OF)
+    current = model.current_uploads()
+    ages = {}
+    for key in model.live:
+        u = current.get(key)
+        if u is None:
+            ages[key] = (None, None, None, None, "Never")
+            continue
+        delta = as_of - u["meta"]["exported_at"]
+        s = delta.days * 86400 + delta.seconds
+        d, h, m = s // 86400, (s % 86400) // 3600, (s % 3600) // 60
+        label = (f"{d} days, " if d != 0 else "") + (f"{h} hours, " if h != 0 else "") + \
+            f"{m} minutes ago"
+        ages[key] = (u["meta"]["exported_at"], d, h, m, label)
+    got = {(r.tenant_id, r.site_name): (_naive(r.exported_at), r.days, r.hours, r.minutes, r.label)
+           for r in jobs.snapshot_age(spark, root).collect()}
+    assert got == ages
+    located = {(r.tenant_id, r.site_name): (r.region, r.site_type, r.site_label, r.x, r.y)
+               for r in jobs.locate_sites(spark, root).collect()}
+    assert set(located) == set(current)
+    for key in current:
+        a = model.final_anchors[key]
+        assert located[key] == (a["region"], a["site_type"], a["label"], a["x"], a["y"])
