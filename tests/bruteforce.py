@@ -68,6 +68,9 @@ class Model:
         live: dict[tuple, dict] = {}
         anchors: dict[tuple, dict] = {}
         self.verdicts: dict[int, tuple] = {}
+        self.headers: dict[int, str | None] = {}
+        self.metas: dict[int, dict] = {}
+        self.unknown: dict[int, set] = {}
         self.accepted_uploads: dict[tuple, list] = defaultdict(list)
         self.cycles = []
         open_cycle: dict[tuple, dict] = {}
@@ -133,6 +136,7 @@ class Model:
     def _upload(self, r, live, anchors):
         cid = r["command_id"]
         content = bytes(r["content"])
+        self.headers[cid] = None
         if len(content) > 50_000:
             self.verdicts[cid] = ("too_large", None)
             return
@@ -146,6 +150,8 @@ class Model:
         header = text.split("\n")[0]
         if header.endswith("\r"):
             header = header[:-1]
+        if content:
+            self.headers[cid] = header
         m = HEADER.fullmatch(header) if content else None
         meta = None
         if m:
@@ -160,6 +166,7 @@ class Model:
         if meta is None:
             self.verdicts[cid] = ("bad_header", None)
             return
+        self.metas[cid] = meta
         key = (r["tenant_id"], r["site_name"])
         if key not in live:
             self.verdicts[cid] = ("unknown_site", None)
@@ -179,6 +186,7 @@ class Model:
             self.verdicts[cid] = ("guard_mismatch", None)
             return
         lines, bad, unknown = self._body(text)
+        self.unknown[cid] = unknown
         self.verdicts[cid] = ("accepted", (bad, len(unknown)))
         self.accepted_uploads[key].append(dict(command_id=cid, added_id=live[key]["added_id"],
                                                lines=lines, meta=meta))

@@ -278,3 +278,21 @@ def test_snapshot_ages_and_locations(spark, case):
     for key in current:
         a = model.final_anchors[key]
         assert located[key] == (a["region"], a["site_type"], a["label"], a["x"], a["y"])
+
+
+def test_export_reports(spark, case):
+    root, model = case
+    gate = {(r.command_id, r.passed, r.reason) for r in jobs.gate_uploads(spark, root).collect()}
+    assert gate == {(c, v not in ("too_large", "not_utf8"),
+                     v if v in ("too_large", "not_utf8") else None)
+                    for c, (v, _) in model.verdicts.items()}
+    meta = {r.command_id: (r.region, r.site_type, r.site_label, r.x, r.y, _naive(r.exported_at))
+            for r in jobs.upload_metadata(spark, root).collect()}
+    assert meta == {c: (m["region"], m["site_type"], m["label"], m["x"], m["y"], m["exported_at"])
+                    for c, m in model.metas.items()}
+    quarantine = {(r.command_id, r.reason, r.header)
+                  for r in jobs.export_quarantine(spark, root).collect()}
+    assert quarantine == {(c, v, model.headers[c]) for c, (v, _) in model.verdicts.items()
+                          if v != "accepted"}
+    unknown = {(r.command_id, r.item) for r in jobs.unknown_export_items(spark, root).collect()}
+    assert unknown == {(c, i) for c, names in model.unknown.items() for i in names}
