@@ -79,10 +79,18 @@ class Model:
         self.order_created: dict[tuple, int] = {}
         self.accepted_places = []
         applied_deletes: dict[tuple, list] = defaultdict(list)
+        self.activity: dict[tuple, list] = defaultdict(lambda: [0, 0, 0, 0])
         for cid, kind, r in events:
             if kind == 0:
                 key = (r["tenant_id"], r["site_name"])
                 ts = naive(r["ts"])
+                day = self.activity[(r["tenant_id"], ts.date())]
+                if r["op"] == "add":
+                    day[0] += 1
+                elif key in live:
+                    day[1 if r["op"] == "refresh" else 2] += 1
+                else:
+                    day[3] += 1
                 if r["op"] == "add":
                     self._close(open_cycle, key, ts, "add", r)
                     if key not in live:

@@ -296,3 +296,31 @@ def test_export_reports(spark, case):
                           if v != "accepted"}
     unknown = {(r.command_id, r.item) for r in jobs.unknown_export_items(spark, root).collect()}
     assert unknown == {(c, i) for c, names in model.unknown.items() for i in names}
+
+
+def test_requests_activity_and_first_layer(spark, case):
+    root, model = case
+    lines, links = model.order_lines(), model.links()
+    counts: dict[tuple, int] = {}
+    for key, items in lines.items():
+        for s in links[key]:
+            for item in items:
+                counts[(key[0], s, item)] = counts.get((key[0], s, item), 0) + 1
+    assert rows(jobs.request_counts(spark, root)) == {(*k, n) for k, n in counts.items()}
+    grades = {(r.tenant_id, r.order_name, r.item, r.site_name): r.grade
+              for r in jobs.contention(spark, root).collect()}
+    for (t, o, item, s), grade in grades.items():
+        n = counts[(t, s, item)]
+        assert grade == ("exclusive" if n == 1 else "shared" if n == 2 else "contended")
+    activity = {(r.tenant_id, r.day): (r.adds, r.refreshes, r.deletes, r.ignored)
+                for r in jobs.daily_site_activity(spark, root).collect()}
+    assert activity == {k: tuple(v) for k, v in model.activity.items()}
+    ws = Workspace(spark, root)
+    chosen, fallback = _recipes(ws, False)
+    _, production = model.plan(chosen, fallback)
+    want = {(t, o, item, seq, fac, runs, cost, below)
+            for t, o, layer, item, seq, fac, runs, cost, below, _i, _a in production if layer == 0}
+    got = rows(jobs.first_layer_runs(spark, root), "tenant_id", "order_name", "item",
+               "recipe_seq", "facility", "runs", "cost_tenths", "below_minimum")
+    # Runs of recipes without ingredients have no production rows in the model.
+    assert want <= got
