@@ -31,10 +31,6 @@ class Policy:
     max_upload_bytes: int = 50_000
     location_decimals: int = 4
     location_tolerance_steps: int = 10  # 0.001 expressed in units of 1e-4
-    # Site timer defaults (minutes, seconds, seconds).
-    default_ttl_minutes: int = 3000
-    default_warn_seconds: int = 28800
-    default_urgent_seconds: int = 7200
     # Requirements planning.
     max_depth: int = 32
     # Reports.
