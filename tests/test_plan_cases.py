@@ -132,3 +132,25 @@ def test_order_plan_summary(spark):
     # Runs 11 + 2 + 70 + 1 + 100 at 10 tenths each; ore is short on layers 2 and 3.
     assert rows(order_plan_summary(netting, production), "layers", "runs", "cost_tenths",
                 "leaf_lines", "leaf_missing") == {(4, 184, 1840, 2, 340)}
+
+
+def test_uncovered_recipe_cycle_fails_naming_items(spark):
+    import dataclasses
+
+    import pytest
+
+    from supplyplan.plans.expansion import PlanDepthError
+    from supplyplan.policy import DEFAULT_POLICY
+    items = spark.createDataFrame([("Gear", "Parts", None), ("Axle", "Parts", None)],
+                                  SOURCE_SCHEMAS["item_sheet"])
+    ranks = spark.createDataFrame([("Garage", 1)], SOURCE_SCHEMAS["facility_ranks"])
+    sheet = spark.createDataFrame([(1, "Gear", "Garage", "1 Axle", 1), (2, "Axle", "Garage", "1 Gear", 1)],
+                                  SOURCE_SCHEMAS["recipe_sheet"])
+    policy = dataclasses.replace(DEFAULT_POLICY, max_depth=4)
+    ranked = catalog.rank_recipes(catalog.prepare_recipes(sheet, items, ranks, policy), policy=policy)
+    demand = spark.createDataFrame([(1, "op", "Gear", 1)],
+                                   "tenant_id bigint, order_name string, item string, required bigint")
+    links = spark.createDataFrame([], "tenant_id bigint, order_name string, site_name string")
+    stock = spark.createDataFrame([], "tenant_id bigint, site_name string, item string, amount bigint")
+    with pytest.raises(PlanDepthError, match="Axle|Gear"):
+        plan_orders(demand, links, stock, ranked, policy)
