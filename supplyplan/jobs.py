@@ -14,7 +14,7 @@ from supplyplan.operators import catalog, exports, netting, orders, search, site
 from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.plans import expansion, reports
 from supplyplan.session import checkpoint_dir
-from supplyplan.sources import state
+from supplyplan.sources import outputs, state
 from supplyplan.workspace import Workspace
 
 # Catalog ---------------------------------------------------------------
@@ -31,8 +31,11 @@ def raw_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_template(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The blank order sheet, one zero line per unpacked item name."""
-    return catalog.order_template(Workspace(spark, tables_dir).items)
+    """The blank order sheet, one zero line per unpacked item name, written as
+    one CSV file with header ``Item,Amount`` and returned as read back."""
+    template = catalog.order_template(Workspace(spark, tables_dir).items).orderBy("item")
+    folder = outputs.run_folder(spark, "order_template")
+    return outputs.publish_csv(template, folder, "order_template", ["Item", "Amount"])
 
 
 def bulk_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,8 +44,13 @@ def bulk_batch_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated recipes, one row per facility, in loose units."""
-    return Workspace(spark, tables_dir).prepared.drop("sheet_facilities")
+    """Validated recipes, one row per facility, in loose units; the prepared
+    table and the quarantined sheet rows are written and kept."""
+    ws = Workspace(spark, tables_dir)
+    folder = outputs.run_folder(spark, "prepare_recipes")
+    outputs.publish(catalog.malformed_recipes(ws.tables.recipe_sheet, ws.items), folder,
+                    "malformed_recipes")
+    return outputs.publish(ws.prepared.drop("sheet_facilities"), folder, "recipes")
 
 
 def malformed_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +91,10 @@ def recipe_cycle_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every live site with its access code, timer settings and expiry."""
-    return Workspace(spark, tables_dir).sites
+    """Every live site with its access code, timer settings and expiry,
+    written as the sites table partitioned by tenant."""
+    folder = outputs.run_folder(spark, "live_sites")
+    return outputs.publish(Workspace(spark, tables_dir).sites, folder, "sites", ("tenant_id",))
 
 
 def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,9 +182,20 @@ def upload_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_inventory_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One verdict per uploaded export, with bad-line and unknown-item counts."""
+    """One verdict per uploaded export, with bad-line and unknown-item counts.
+
+    Writes the intake tables of the run: parsed upload headers, current stock
+    per site (each site's snapshot replaced whole), the quarantined files with
+    their reason, the unknown item names per upload and the verdicts.
+    """
     ws = Workspace(spark, tables_dir)
-    return exports.ingest_report(ws.verdicts, exports.line_summary(ws.accepted_lines))
+    folder = outputs.run_folder(spark, "ingest_inventory_exports")
+    outputs.publish(ws.metadata, folder, "uploads")
+    outputs.publish(ws.stock, folder, "current_stock", ("tenant_id",))
+    outputs.publish(exports.export_quarantine(ws.verdicts), folder, "quarantine")
+    outputs.publish(exports.unknown_export_items(ws.accepted_lines), folder, "unknown_items")
+    report = exports.ingest_report(ws.verdicts, exports.line_summary(ws.accepted_lines))
+    return outputs.publish(report, folder, "verdicts")
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,8 +252,12 @@ def approx_stock_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated lines of every live order."""
-    return Workspace(spark, tables_dir).order_lines
+    """Validated lines of every live order, written partitioned by tenant
+    together with the quarantined malformed lines."""
+    ws = Workspace(spark, tables_dir)
+    folder = outputs.run_folder(spark, "live_order_lines")
+    outputs.publish(orders.rejected_order_lines(ws.accepted_places), folder, "rejected_lines")
+    return outputs.publish(ws.order_lines, folder, "order_lines", ("tenant_id",))
 
 
 def live_order_links(spark: SparkSession, tables_dir: str) -> DataFrame:
