@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from supplyplan.operators import catalog, exports, netting, orders, search, sites, sketches, tenants
 from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.plans import expansion, reports
-from supplyplan.session import checkpoint_dir
+from supplyplan.session import checkpoint_dir, cut_lineage
 from supplyplan.sources import outputs, state
 from supplyplan.workspace import Workspace
 
@@ -191,7 +191,9 @@ def ingest_inventory_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     folder = outputs.run_folder(spark, "ingest_inventory_exports")
     outputs.publish(ws.metadata, folder, "uploads")
-    outputs.publish(ws.stock, folder, "current_stock", ("tenant_id",))
+    # Current stock comes from the accepted lines already parsed for the counts.
+    stock = exports.current_stock(ws.current_uploads, ws.accepted_lines)
+    outputs.publish(stock, folder, "current_stock", ("tenant_id",))
     outputs.publish(exports.export_quarantine(ws.verdicts), folder, "quarantine")
     outputs.publish(exports.unknown_export_items(ws.accepted_lines), folder, "unknown_items")
     report = exports.ingest_report(ws.verdicts, exports.line_summary(ws.accepted_lines))
@@ -256,8 +258,12 @@ def live_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     together with the quarantined malformed lines."""
     ws = Workspace(spark, tables_dir)
     folder = outputs.run_folder(spark, "live_order_lines")
-    outputs.publish(orders.rejected_order_lines(ws.accepted_places), folder, "rejected_lines")
-    return outputs.publish(ws.order_lines, folder, "order_lines", ("tenant_id",))
+    parsed = cut_lineage(orders.sheet_lines(ws.accepted_places))
+    outputs.publish(orders.rejected_order_lines(ws.accepted_places, parsed), folder,
+                    "rejected_lines")
+    lines = orders.live_order_lines(ws.accepted_places, ws.order_state, ws.valid_names,
+                                    ws.policy, parsed)
+    return outputs.publish(lines, folder, "order_lines", ("tenant_id",))
 
 
 def live_order_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,21 +75,27 @@ def _with_known(lines: DataFrame, valid_names: DataFrame, policy: Policy) -> Dat
 
 
 def live_order_lines(accepted: DataFrame, state: DataFrame, valid_names: DataFrame,
-                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                     policy: Policy = DEFAULT_POLICY, parsed: DataFrame | None = None) -> DataFrame:
     """Validated lines of every live order: zeros dropped, unknown names
-    dropped, repeats summed. Packs stay packed."""
-    placed = accepted.join(state.select(*ORDER_KEYS, F.col("placed_id").alias("command_id")),
-                           [*ORDER_KEYS, "command_id"], "left_semi")
-    lines = sheet_lines(placed).where(F.col("reason").isNull() & (F.col("amount") != 0))
+    dropped, repeats summed. Packs stay packed. ``parsed`` may hold
+    :func:`sheet_lines` of the accepted places, parsed once for other uses."""
+    in_force = state.select(*ORDER_KEYS, F.col("placed_id").alias("command_id"))
+    if parsed is None:
+        placed = accepted.join(in_force, [*ORDER_KEYS, "command_id"], "left_semi")
+        parsed = sheet_lines(placed)
+    else:
+        parsed = parsed.join(in_force, [*ORDER_KEYS, "command_id"], "left_semi")
+    lines = parsed.where(F.col("reason").isNull() & (F.col("amount") != 0))
     known = _with_known(lines, valid_names, policy).where("known")
     return known.groupBy(*ORDER_KEYS, "item", F.col("command_id").alias("placed_id")) \
         .agg(F.sum("amount").cast("bigint").alias("amount")) \
         .select(*ORDER_KEYS, "item", "amount", "placed_id")
 
 
-def rejected_order_lines(accepted: DataFrame) -> DataFrame:
+def rejected_order_lines(accepted: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Malformed lines of every accepted sheet, with the reason."""
-    return sheet_lines(accepted).where(F.col("reason").isNotNull()) \
+    parsed = sheet_lines(accepted) if parsed is None else parsed
+    return parsed.where(F.col("reason").isNotNull()) \
         .select("command_id", "line_no", "tenant_id", "order_name", "line", "reason")
 
 
