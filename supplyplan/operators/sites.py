@@ -268,3 +268,25 @@ SELECT tenant_id, site_name, access_code, date_trunc('minute', expires_at) AS ex
             ELSE 'ok' END AS status
 FROM t
 """
+
+DAILY_SITE_ACTIVITY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM site_log),
+t AS (
+    SELECT *,
+           max(CASE WHEN op = 'add' THEN command_id END) OVER w AS prev_add,
+           max(CASE WHEN op = 'delete' THEN command_id END) OVER w AS prev_del
+    FROM log
+    WINDOW w AS (PARTITION BY tenant_id, site_name ORDER BY command_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (
+    SELECT *, coalesce(prev_add IS NOT NULL AND (prev_del IS NULL OR prev_del < prev_add), false)
+              AS live_before
+    FROM t)
+SELECT tenant_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+       count(*) FILTER (WHERE op = 'add') AS adds,
+       count(*) FILTER (WHERE op = 'refresh' AND live_before) AS refreshes,
+       count(*) FILTER (WHERE op = 'delete' AND live_before) AS deletes,
+       count(*) FILTER (WHERE op IN ('refresh', 'delete') AND NOT live_before) AS ignored
+FROM c
+GROUP BY 1, 2
+"""

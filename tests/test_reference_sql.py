@@ -19,6 +19,7 @@ CASES = {
     "bulk_batch_sizes": catalog.BULK_BATCH_SIZES_SQL,
     "live_sites": sites.LIVE_SITES_SQL,
     "expiry_status": sites.EXPIRY_STATUS_SQL,
+    "daily_site_activity": sites.DAILY_SITE_ACTIVITY_SQL,
     "tenant_config": tenants.TENANT_CONFIG_SQL,
     "authorized_sites": tenants.authorized_sites_sql(),
     "due_reminders": reminders.DUE_REMINDERS_SQL,
