@@ -290,3 +290,65 @@ SELECT tenant_id, CAST(timezone('UTC', ts) AS DATE) AS day,
 FROM c
 GROUP BY 1, 2
 """
+
+ALERT_HISTORY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM site_log),
+t AS (
+    SELECT *,
+           max(CASE WHEN op = 'add' THEN command_id END) OVER w AS prev_add,
+           max(CASE WHEN op = 'delete' THEN command_id END) OVER w AS prev_del
+    FROM log
+    WINDOW w AS (PARTITION BY tenant_id, site_name ORDER BY command_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+applied AS (
+    SELECT *, CASE WHEN op = 'add' THEN command_id ELSE prev_add END AS add_id
+    FROM t
+    WHERE op = 'add' OR coalesce(prev_add IS NOT NULL AND (prev_del IS NULL OR prev_del < prev_add),
+                                 false)),
+nexts AS (
+    SELECT *, lead(ts) OVER w AS next_ts, lead(op) OVER w AS next_op,
+           lead(actor_id) OVER w AS next_actor
+    FROM applied
+    WINDOW w AS (PARTITION BY tenant_id, site_name ORDER BY command_id)),
+cycles AS (
+    SELECT n.tenant_id, n.site_name, n.command_id AS cycle_id, n.ts AS start_ts,
+           n.ts + a.ttl_minutes * INTERVAL 1 MINUTE AS expires_at,
+           a.warn_seconds, a.urgent_seconds,
+           coalesce(n.next_ts, TIMESTAMPTZ '2026-04-27 00:00:00+00') AS end_ts,
+           n.next_op, n.next_actor
+    FROM nexts n JOIN log a ON a.command_id = n.add_id
+    WHERE n.op IN ('add', 'refresh')),
+th AS (
+    SELECT *,
+           CASE WHEN expires_at IS NOT NULL AND warn_seconds IS NOT NULL THEN
+               greatest(expires_at - warn_seconds * INTERVAL 1 SECOND, start_ts) END AS w,
+           CASE WHEN expires_at IS NOT NULL AND urgent_seconds IS NOT NULL THEN
+               greatest(expires_at - urgent_seconds * INTERVAL 1 SECOND, start_ts) END AS u
+    FROM cycles),
+ev AS (
+    SELECT *, coalesce(end_ts > w, false) AS warned,
+           coalesce(end_ts > w, false) AND coalesce(end_ts > u, false) AS urgent,
+           coalesce(next_op = 'refresh', false) AS by_refresh
+    FROM th)
+SELECT tenant_id, site_name, cycle_id, 'warning' AS kind, w AS event_ts,
+       CAST(NULL AS BIGINT) AS actor_id FROM ev WHERE warned
+UNION ALL
+SELECT tenant_id, site_name, cycle_id, 'urgent', u, CAST(NULL AS BIGINT) FROM ev WHERE urgent
+UNION ALL
+SELECT tenant_id, site_name, cycle_id, 'resolved', end_ts, next_actor FROM ev
+WHERE by_refresh AND warned
+UNION ALL
+SELECT tenant_id, site_name, cycle_id, 'retracted', end_ts, next_actor FROM ev
+WHERE by_refresh AND urgent
+"""
+
+
+def route_alerts_sql() -> str:
+    """Reference SQL for :func:`route_alerts` over the source tables."""
+    from supplyplan.operators.tenants import TENANT_CONFIG_SQL
+    return f"""
+WITH alerts AS ({ALERT_HISTORY_SQL}), config AS ({TENANT_CONFIG_SQL})
+SELECT a.cycle_id, a.kind, a.tenant_id, a.site_name, a.event_ts, c.channel_id,
+       CASE WHEN a.kind = 'urgent' THEN c.ping_role END AS ping_role
+FROM alerts a JOIN config c ON a.tenant_id = c.tenant_id
+"""

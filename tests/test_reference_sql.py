@@ -20,6 +20,8 @@ CASES = {
     "live_sites": sites.LIVE_SITES_SQL,
     "expiry_status": sites.EXPIRY_STATUS_SQL,
     "daily_site_activity": sites.DAILY_SITE_ACTIVITY_SQL,
+    "alert_history": sites.ALERT_HISTORY_SQL,
+    "route_alerts": sites.route_alerts_sql(),
     "tenant_config": tenants.TENANT_CONFIG_SQL,
     "authorized_sites": tenants.authorized_sites_sql(),
     "due_reminders": reminders.DUE_REMINDERS_SQL,
