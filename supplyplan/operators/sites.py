@@ -291,7 +291,8 @@ FROM c
 GROUP BY 1, 2
 """
 
-ALERT_HISTORY_SQL = """
+# Timer cycles: every add and applied refresh, with the next applied command.
+_SITE_CYCLES_CTES = """
 WITH log AS (SELECT DISTINCT * FROM site_log),
 t AS (
     SELECT *,
@@ -317,7 +318,10 @@ cycles AS (
            coalesce(n.next_ts, TIMESTAMPTZ '2026-04-27 00:00:00+00') AS end_ts,
            n.next_op, n.next_actor
     FROM nexts n JOIN log a ON a.command_id = n.add_id
-    WHERE n.op IN ('add', 'refresh')),
+    WHERE n.op IN ('add', 'refresh'))
+"""
+
+ALERT_HISTORY_SQL = _SITE_CYCLES_CTES + """,
 th AS (
     SELECT *,
            CASE WHEN expires_at IS NOT NULL AND warn_seconds IS NOT NULL THEN
@@ -352,3 +356,13 @@ SELECT a.cycle_id, a.kind, a.tenant_id, a.site_name, a.event_ts, c.channel_id,
        CASE WHEN a.kind = 'urgent' THEN c.ping_role END AS ping_role
 FROM alerts a JOIN config c ON a.tenant_id = c.tenant_id
 """
+
+SITE_REFRESH_GAPS_SQL = _SITE_CYCLES_CTES + """
+SELECT tenant_id, site_name,
+       count(*) FILTER (WHERE next_op = 'refresh') AS refreshes,
+       count(*) FILTER (WHERE next_op = 'refresh' AND end_ts >= expires_at) AS lapses,
+       max(CASE WHEN next_op = 'refresh'
+                THEN (epoch_us(end_ts) - epoch_us(start_ts)) / 3600000000.0 END) AS max_gap_hours
+FROM cycles
+GROUP BY tenant_id, site_name
+"""

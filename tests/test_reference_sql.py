@@ -22,6 +22,7 @@ CASES = {
     "daily_site_activity": sites.DAILY_SITE_ACTIVITY_SQL,
     "alert_history": sites.ALERT_HISTORY_SQL,
     "route_alerts": sites.route_alerts_sql(),
+    "site_refresh_gaps": sites.SITE_REFRESH_GAPS_SQL,
     "tenant_config": tenants.TENANT_CONFIG_SQL,
     "authorized_sites": tenants.authorized_sites_sql(),
     "due_reminders": reminders.DUE_REMINDERS_SQL,
