@@ -112,10 +112,31 @@ def take_documents(documents: DataFrame, sources: Column, size: Column, plan: Mi
             .withColumn("taken", F.col("_used")).drop("_used"))
 
 
+def word_count(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(TOKEN)).cast("long")
+
+
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """The mix itself, from documents (doc_id, text, source) with all their columns.
+
+    A document that the mix takes more than once is repeated. The one document of
+    each source that ends its quota stays if at least half of it is wanted.
+    Documents without words add nothing and are left out.
+    """
+    member, size = F.array("source"), word_count(F.col("text"))
+    plan = plan_mix(documents, member, size)
+    taken = take_documents(documents, member, size, plan, [F.col("doc_id"), F.col("text")])
+    times = F.when(F.col("size_") > 0, F.round(F.col("taken") / F.col("size_"))).otherwise(0).cast("int")
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    return (taken.select(row, "taken", size.alias("size_"))
+            .select("row", F.explode(F.array_repeat(F.lit(0), times)))
+            .select("row.*"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that a mix of the corpus takes of every document, beside its source's target."""
     documents = table(spark, tables_dir, "documents").select(
-        "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).cast("long").alias("size"))
+        "doc_id", "source", word_count(F.col("text")).alias("size"))
     member, size = F.array("source"), F.col("size")
     plan = plan_mix(documents, member, size)
     by_source = F.broadcast(spark.createDataFrame(
