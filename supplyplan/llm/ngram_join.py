@@ -2,10 +2,7 @@
 
 Texts are sets of five-word shingles. Texts that share a MinHash band are
 candidates; bands and rows follow from the recall wanted at the similarity
-threshold. Candidates are gathered into groups, and every pair within a group is
-compared on its full sets. A group that is too large for one task is cut into
-blocks, and each pair of blocks is a task of its own; pairs are counted there and
-never become rows.
+threshold, and are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -17,23 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyplan.llm.components import components
 from supplyplan.llm.minhash import band_keys, choose_bands
+from supplyplan.llm.similar_sets import link_sets
 from supplyplan.llm.storage import stored, table
 from supplyplan.llm.wordhash import shingles, words
 
 SHINGLE = 5
 RECALL = 0.999
 MOST_HASHES = 160
-#: Texts and shingles that one side of a comparison task holds at most, on average.
-BLOCK_TEXTS = 512
-BLOCK_SHINGLES = 400_000
-#: Shingles of small groups that share a task.
-PACK_SHINGLES = 100_000
-#: Side of a text that is compared with the others of its own block; else 0 or 1.
-WITHIN = -1
-_COLUMNS = 4096
-
 
 def _signatures(bands: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,67 +42,12 @@ def _signatures(bands: int, rows: int):
     return sign
 
 
-def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Common elements of every set in ``a`` with every set in ``b``."""
-    names, place = np.unique(np.concatenate([*a, *b]), return_inverse=True)
-    owner = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in (*a, *b)])
-    shared = np.bincount(place, minlength=len(names)) > 1
-    column = np.cumsum(shared) - 1
-    keep = shared[place]
-    column, owner = column[place[keep]], owner[keep]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    common = np.zeros((len(a), len(b)), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        part = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
-        present = np.zeros((len(a) + len(b), min(_COLUMNS, int(column[-1]) + 1 - low)), np.float32)
-        present[owner[part], column[part] - low] = 1
-        common += present[:len(a)] @ present[len(a):].T
-    return common
-
-
-def _clusters(linked: np.ndarray) -> np.ndarray:
-    """The first member of each row's component in a symmetric matrix of links."""
-    label = np.arange(len(linked))
-    while True:
-        around = np.where(linked, label, len(linked)).min(axis=1, initial=len(linked))
-        new = np.minimum(label, around)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
-def _compare(similarity: float):
-    def compare(group: pa.Table) -> pa.Table:
-        texts = group.column("text").combine_chunks()
-        sets = []
-        for w in words(texts):
-            runs, begin = shingles(w.hashes, w.at, SHINGLE)
-            sets += [np.unique(runs[begin[i]:begin[i + 1]]) for i in range(len(begin) - 1)]
-        node, copies, side, candidate = (
-            group.column(c).to_numpy() for c in ("node", "copies", "side", "candidate"))
-        order = np.lexsort((node, side, candidate))
-        root, links = node.copy(), np.zeros(len(node), np.int64)
-        for members in np.split(order, np.flatnonzero(np.diff(candidate[order])) + 1):
-            within = side[members[0]] == WITHIN
-            second = np.searchsorted(side[members], 1)
-            left, right = (members, members) if within else (members[:second], members[second:])
-            common = _overlaps([sets[i] for i in left], [sets[i] for i in right])
-            sizes = np.array([len(sets[i]) for i in members], np.float64)
-            either = (sizes if within else sizes[:second])[:, None] + (sizes if within else sizes[second:]) - common
-            linked = common / np.maximum(either, 1) >= similarity
-            if within:
-                np.fill_diagonal(linked, False)
-                links[members] = linked @ copies[members]
-                root[members] = node[members[_clusters(linked)]]
-            else:
-                links[left], links[right] = linked @ copies[right], copies[left] @ linked
-                whole = np.zeros((len(members), len(members)), bool)
-                whole[:second, second:], whole[second:, :second] = linked, linked.T
-                root[members] = node[members[_clusters(whole)]]
-        return pa.table({"node": node, "root": root, "links": links})
-    return compare
+def _text_sets(group: pa.Table) -> list[np.ndarray]:
+    sets = []
+    for w in words(group.column("text").combine_chunks()):
+        runs, begin = shingles(w.hashes, w.at, SHINGLE)
+        sets += [np.unique(runs[begin[i]:begin[i + 1]]) for i in range(len(begin) - 1)]
+    return sets
 
 
 def _text_key() -> Column:
@@ -140,29 +73,9 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8) -> tuple[DataFr
                                   F.first("size").alias("size"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    banded = texts.select("node", F.explode("bands").alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    groups = components(banded.join(hubs, "band").select("node", "hub")).withColumnRenamed("component", "candidate")
-    members = stored(texts.drop("bands").join(groups, "node"), "candidates")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
-    grouped = members.groupBy("candidate").agg(blocks.cast("int").alias("blocks"))
-    packs = max(1, (members.agg(F.sum("size")).first()[0] or 0) // PACK_SHINGLES)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    tasks = (members.join(grouped, "candidate").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "key", "copies", "candidate",
-                     F.when(F.col("own") == F.col("other"), WITHIN).otherwise(
-                         (F.col("own") > F.col("other")).cast("int")).alias("side"),
-                     F.when(F.col("blocks") == 1, F.xxhash64(F.pmod(F.xxhash64("candidate"), F.lit(packs)))).otherwise(
-                         F.xxhash64("candidate", F.least("own", "other"), F.greatest("own", "other"))).alias("task")))
     distinct = documents.select(_text_key().alias("key"), "text").groupBy("key").agg(F.first("text").alias("text"))
-    compared = stored(tasks.join(distinct, "key").drop("key").groupBy("task").applyInArrow(
-        _compare(similarity), "node long, root long, links long"), "compared")
-
-    classes = components(compared.where("node != root").select("node", "root"))
-    labelled = (texts.drop("bands", "size")
-                .join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-                .join(classes, "node", "left")
+    linked = link_sets(texts, distinct, _text_sets, similarity)
+    labelled = (texts.drop("bands", "size").join(linked, "node", "left")
                 .withColumn("component", F.coalesce("component", "node"))
                 .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))
     heads = texts.select(F.col("node").alias("component"), F.col("key").alias("class_key"))
