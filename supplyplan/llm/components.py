@@ -17,7 +17,9 @@ def _hooked(edges: DataFrame, both_ways: bool) -> DataFrame:
     """
     around = edges if not both_ways else edges.unionByName(
         edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    least = around.groupBy("high").agg(F.min("low").alias("least")).withColumn("least", F.least("high", "least"))
+    # Kept as a table, so that the join can split the many neighbours of one node.
+    least = stored(around.groupBy("high").agg(F.min("low").alias("least"))
+                   .withColumn("least", F.least("high", "least")), "least")
     joined = around.join(least, "high")
     if both_ways:
         moved = joined.where(F.col("low") > F.col("high")).select(F.col("low").alias("high"), F.col("least").alias("low"))
