@@ -3,19 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most
-    ``max_rows`` rows; a larger table is joined by shuffle instead.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    small lookup tables it is meant for.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def dedupe_commands(log: DataFrame) -> DataFrame:

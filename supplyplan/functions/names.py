@@ -11,7 +11,7 @@ from supplyplan.policy import Policy
 def _suffix_regex(policy: Policy) -> str:
     escaped = "".join("\\" + ch if not ch.isalnum() and ch != " " else ch
                       for ch in policy.pack_suffix)
-    return escaped + "$"
+    return escaped + r"\z"
 
 
 def is_pack(item: Column, policy: Policy) -> Column:
@@ -26,4 +26,4 @@ def loose_name(item: Column, policy: Policy) -> Column:
 def trim_all(col: Column) -> Column:
     """Strip leading and trailing whitespace of any kind (Spark's trim only
     strips spaces)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, r"^\s+|\s+\z", "")

@@ -16,10 +16,11 @@ BOM = "﻿"
 _FIELD = r'("(?:[^"]|"")*+"|(?!")[^,]*+)'
 # A field followed by an optional ",rest"; group 1 is the raw field and
 # group 2 the rest including its leading comma.
-FIELD_THEN_REST = "^" + _FIELD + "(,.*)?$"
+FIELD_THEN_REST = "(?s)^" + _FIELD + r"(,.*)?\z"
 
-INTEGER = r"^-?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a last line end.
+INTEGER = r"^-?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def utf8_text(content: Column) -> Column:
@@ -29,7 +30,7 @@ def utf8_text(content: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The first line of ``text`` without a trailing carriage return."""
-    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+    return F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", "")
 
 
 def explode_lines(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
@@ -46,7 +47,7 @@ def is_blank(line: Column) -> Column:
 
 def unquote(raw: Column) -> Column:
     """The value of one raw CSV field."""
-    inner = F.regexp_extract(raw, r'^"(.*)"$', 1)
+    inner = F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1)
     return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(raw)
 
 

@@ -185,7 +185,7 @@ def ranked_recipe_report(ranked: DataFrame) -> DataFrame:
                          "output_qty")
 
 
-def _closure_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _closure_cycles(edges: DataFrame) -> DataFrame:
     """Nodes that reach themselves, by semi-naive transitive closure.
 
     Each round extends the newest paths by one edge; lineage is cut every
@@ -195,7 +195,7 @@ def _closure_cycles(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     hop = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
     reach = edges
     delta = edges
-    for _ in range(max_rounds):
+    while True:
         step = delta.join(hop, F.col("dst") == F.col("_via")) \
             .select("src", F.col("_to").alias("dst")).distinct()
         new = cut_lineage(step.join(reach, ["src", "dst"], "left_anti"))

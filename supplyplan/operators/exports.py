@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.functions.joins import bounded_broadcast
 from supplyplan.functions.running import carry
 from supplyplan.functions.text import (DIGITS, INTEGER, csv_pair, explode_lines, first_line,
                                        is_blank, utf8_text)
@@ -24,7 +23,7 @@ from supplyplan.policy import DEFAULT_POLICY, Policy
 _NAME = r"([^-]+)"
 _DECIMAL = r"([0-9]+(?:\.[0-9]+)?)"
 HEADER_PATTERN = ("^" + " - ".join([_NAME] * 4) + r" - X: " + _DECIMAL + " Y: " + _DECIMAL
-                  + r",([0-9]{4}\.[0-9]{2}\.[0-9]{2}-[0-9]{2}\.[0-9]{2}\.[0-9]{2})$")
+                  + r",([0-9]{4}\.[0-9]{2}\.[0-9]{2}-[0-9]{2}\.[0-9]{2}\.[0-9]{2})\z")
 EXPORT_TIME_FORMAT = "yyyy.MM.dd-HH.mm.ss"
 
 VERDICT_ORDER = ("too_large", "not_utf8", "bad_header", "unknown_site", "guard_mismatch",
@@ -143,7 +142,7 @@ def export_lines(export_files: DataFrame, selected: DataFrame, valid_names: Data
     ``skipped`` (a column-name line 2), ``bad`` (not two fields, empty item
     or an amount that is not digits) or ``ok``; ok lines get ``known``.
     """
-    ids = bounded_broadcast(selected.select("command_id").distinct(), policy.broadcast_max_rows)
+    ids = selected.select("command_id").distinct()
     files = export_files.join(ids, "command_id", "left_semi").dropDuplicates(["command_id"]) \
         .select("command_id", "tenant_id", "site_name", utf8_text(F.col("content")).alias("text"))
     lines = explode_lines(files, "text", ["command_id", "tenant_id", "site_name"]) \
@@ -155,8 +154,7 @@ def export_lines(export_files: DataFrame, selected: DataFrame, valid_names: Data
             & F.coalesce(pair["amount"].rlike(DIGITS), F.lit(False)) & amount.isNotNull())
     status = (F.when((F.col("line_no") == 2) & ~second_is_int, "skipped")
               .when(good, "ok").otherwise("bad"))
-    names = bounded_broadcast(valid_names.select(F.col("item").alias("_known")),
-                              policy.broadcast_max_rows)
+    names = valid_names.select(F.col("item").alias("_known"))
     classified = lines.select("command_id", "tenant_id", "site_name", "line_no",
                               status.alias("status"), pair["item"].alias("item"),
                               amount.alias("amount"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyplan.functions.joins import bounded_broadcast
 from supplyplan.operators.orders import ORDER_KEYS
 from supplyplan.operators.sites import SITE_KEYS
 from supplyplan.policy import DEFAULT_POLICY, Policy
@@ -22,7 +21,7 @@ def unpack(lines: DataFrame, packs: DataFrame, keys: list[str],
 
     A pack of unknown size counts as 0 units. Returns ``keys, item, amount``.
     """
-    sizes = bounded_broadcast(packs.select("pack", "loose", "units"), policy.broadcast_max_rows)
+    sizes = packs.select("pack", "loose", "units")
     joined = lines.join(sizes, lines["item"] == sizes["pack"], "left")
     item = F.coalesce(F.col("loose"), F.col("item"))
     amount = F.when(F.col("pack").isNotNull(),

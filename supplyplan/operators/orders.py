@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.functions.joins import bounded_broadcast
 from supplyplan.functions.text import INTEGER, csv_pair, explode_lines, is_blank
 from supplyplan.operators.sites import SITE_KEYS, live_at
 from supplyplan.policy import DEFAULT_POLICY, Policy
@@ -53,13 +52,14 @@ def order_state(order_log: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def sheet_lines(places: DataFrame) -> DataFrame:
     """Non-blank sheet lines after the header, with a quarantine ``reason``:
-    ``empty_item``, ``bad_amount`` (not an integer) or ``negative``."""
+    ``empty_item``, ``bad_amount`` (not an integer, or a line that is not
+    well-formed CSV and so has no readable amount) or ``negative``."""
     lines = explode_lines(places, "sheet", ["command_id", *ORDER_KEYS]) \
         .where((F.col("line_no") >= 2) & ~is_blank(F.col("line")))
     pair = csv_pair(F.col("line"))
     amount = pair["amount"].try_cast("bigint")
-    integer = F.coalesce(pair["amount"].rlike(INTEGER), F.lit(False)) & amount.isNotNull()
-    reason = (F.when(pair["item"] == "", "empty_item")
+    integer = pair["ok"] & F.coalesce(pair["amount"].rlike(INTEGER), F.lit(False)) & amount.isNotNull()
+    reason = (F.when(pair["ok"] & (pair["item"] == ""), "empty_item")
               .when(~integer, "bad_amount")
               .when(amount < 0, "negative"))
     return lines.select("command_id", *ORDER_KEYS, F.col("line_no").cast("int").alias("line_no"),
@@ -68,8 +68,7 @@ def sheet_lines(places: DataFrame) -> DataFrame:
 
 
 def _with_known(lines: DataFrame, valid_names: DataFrame, policy: Policy) -> DataFrame:
-    names = bounded_broadcast(valid_names.select(F.col("item").alias("_known")),
-                              policy.broadcast_max_rows)
+    names = valid_names.select(F.col("item").alias("_known"))
     return lines.join(names, F.col("item") == F.col("_known"), "left") \
         .withColumn("known", F.col("_known").isNotNull()).drop("_known")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyplan.functions.joins import bounded_broadcast
 from supplyplan.policy import DEFAULT_POLICY, Policy
 
 RECIPE_FIELDS = ["recipe_seq", "facility", "output_qty", "batch_size", "ingredients"]
@@ -28,14 +27,13 @@ def choose_recipes(ranked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     fallback = ranked.where((F.col("facility") != policy.bulk_facility) & productive) \
         .groupBy("item") \
         .agg(F.min_by(recipe, F.col("rank")).alias("f"))
-    both = chosen.join(fallback, "item", "left")
-    return bounded_broadcast(both, policy.broadcast_max_rows)
+    return chosen.join(fallback, "item", "left")
 
 
 def _div(a: Column, b: Column) -> Column:
-    """Exact floor of ``a / b`` for longs with ``b > 0``: the numerator is made
-    divisible first, so the quotient is exact."""
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    """Exact floor of ``a / b`` for longs with ``b > 0``. Whole-number division
+    drops the fraction; the numerator is made divisible first, which rounds down."""
+    return F.call_function("div", a - F.pmod(a, b), b)
 
 
 def bulk_cost(runs: Column, batch: Column, policy: Policy = DEFAULT_POLICY) -> Column:

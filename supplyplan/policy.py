@@ -45,8 +45,6 @@ class Policy:
         "second_warning_time_seconds", "access_code", "inventory", "region",
         "piletype", "x", "y", "last_inventory_update", "refreshed_by",
     ))
-    # Size bound under which a lookup table may be broadcast.
-    broadcast_max_rows: int = 200_000
 
 
 DEFAULT_POLICY = Policy()

@@ -1 +1 @@
-"""Sources and sinks: stored tables, raw uploads, workbooks and saved state."""
+"""Sources and sinks: stored tables, raw uploads and saved state."""

@@ -1,11 +1,10 @@
 """Streaming expiry alerts and reminders with per-key state.
 
 Both streams key their state by site (or reminder) and fire deadlines with
-event-time timeouts. Commands are stamped by the user, so a command can arrive
-after later-stamped ones; the watermark trails the newest stamp by
-``lateness``. A heartbeat row (``op = 'heartbeat'``, no key) certifies that
-no command stamped before its time is still to come, so it moves the
-watermark straight to its own time and fires deadlines on idle keys.
+event-time timeouts. Commands are stamped by the user and may arrive long after
+later-stamped ones, so they do not move the watermark. A heartbeat row
+(``op = 'heartbeat'``, no key) certifies that no command stamped before its time
+is still to come; it alone moves the watermark, and so fires deadlines.
 
 An alert is emitted only once the watermark has passed its stamp, or when the
 command that ends its cycle is seen; state records what was sent, so a
@@ -87,12 +86,10 @@ def _frame(rows: list, schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
-def _event_time(lateness_seconds: int) -> F.Column:
-    """Watermark column: the command stamp, or for a heartbeat its stamp plus
-    the allowed lateness, so the watermark reaches the heartbeat's time."""
-    return F.when(F.col("op") == HEARTBEAT,
-                  F.col("ts") + F.make_dt_interval(secs=F.lit(lateness_seconds))) \
-        .otherwise(F.col("ts"))
+def _event_time(stamp: str) -> F.Column:
+    """Watermark column: only heartbeats carry a time, so no command is ever
+    too late to be seen."""
+    return F.when(F.col("op") == HEARTBEAT, F.col(stamp))
 
 
 class _Cycle:
@@ -182,13 +179,13 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
         yield _frame(out, _ALERT_ROWS)
 
 
-def expiry_alerts(site_changes: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
+def expiry_alerts(site_changes: DataFrame) -> DataFrame:
     """Alerts from a stream of site commands (and heartbeats); the streaming
     twin of :func:`supplyplan.operators.sites.alert_history`."""
     return (_exact_ids(site_changes, ["command_id", "actor_id"])
             .withColumn("ts_us_utc", F.unix_micros("ts"))
-            .withColumn("_event_time", _event_time(lateness_seconds))
-            .withWatermark("_event_time", f"{lateness_seconds} seconds")
+            .withColumn("_event_time", _event_time("ts"))
+            .withWatermark("_event_time", "0 seconds")
             .groupBy("tenant_id", "site_name")
             .applyInPandasWithState(_expiry_state_fn, _ALERT_ROWS, _SITE_STATE, "append",
                                     GroupStateTimeout.EventTimeTimeout)
@@ -214,30 +211,25 @@ def _reminder_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     if current is None:
         return
     user_id, name, due, set_us, fired = current
-    if not fired and watermark_us > due:
+    if not fired and watermark_us >= due:
         out.append((reminder_id, user_id, name, due))
         fired = True
-    if fired and watermark_us > set_us:
-        # Copies stamped before the watermark are dropped as late: forget it.
-        state.remove()
-    else:
-        state.update((user_id, name, due, set_us, fired))
-        deadline = set_us if fired else due
-        state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs() + 1))
+    # A fired reminder is remembered, so that a repeated delivery does not fire it again.
+    state.update((user_id, name, due, set_us, fired))
+    if not fired:
+        # A timeout comes only after the watermark has passed its time.
+        state.setTimeoutTimestamp(max(due // 1000 - 1, state.getCurrentWatermarkMs()))
     if out:
         yield _frame(out, _REMINDER_ROWS)
 
 
-def reminder_alerts(timers: DataFrame, lateness_seconds: int = 86_400) -> DataFrame:
+def reminder_alerts(timers: DataFrame) -> DataFrame:
     """Each reminder once when it falls due; the streaming twin of
     :func:`supplyplan.operators.reminders.due_reminders`. ``timers`` carries
     ``op`` (null, or ``'heartbeat'`` with the time in ``set_at``)."""
-    event_time = F.when(F.col("op") == HEARTBEAT,
-                        F.col("set_at") + F.make_dt_interval(secs=F.lit(lateness_seconds))) \
-        .otherwise(F.col("set_at"))
     return (_exact_ids(timers, ["user_id"]).withColumn("set_us_utc", F.unix_micros("set_at"))
-            .withColumn("_event_time", event_time)
-            .withWatermark("_event_time", f"{lateness_seconds} seconds")
+            .withColumn("_event_time", _event_time("set_at"))
+            .withWatermark("_event_time", "0 seconds")
             .groupBy("reminder_id")
             .applyInPandasWithState(_reminder_state_fn, _REMINDER_ROWS, _REMINDER_STATE,
                                     "append", GroupStateTimeout.EventTimeTimeout)

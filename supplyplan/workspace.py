@@ -100,19 +100,17 @@ class Workspace:
         return exports.upload_metadata(self.gated)
 
     @cached_property
-    def liveness(self) -> DataFrame:
-        """Whether each upload's site, each order's linked sites and each
-        deleted site were live at that command: one ordered pass over the
-        site log for all three."""
-        probes = self.metadata.select(*sites.SITE_KEYS, "command_id") \
-            .unionByName(orders.place_probes(self.tables.order_log)) \
+    def order_liveness(self) -> DataFrame:
+        """Whether each order's linked sites were live when it was placed, and
+        each deleted site before its deletion. Uploads have a pass of their
+        own, so that orders never scan export bodies."""
+        probes = orders.place_probes(self.tables.order_log) \
             .unionByName(sites.delete_probes(self.site_log))
         return _keep(sites.live_at(probes, self.site_log))
 
     @cached_property
     def guard(self) -> DataFrame:
-        return _keep(exports.upload_guard(self.metadata, self.site_log, self.policy,
-                                          self.liveness))
+        return _keep(exports.upload_guard(self.metadata, self.site_log, self.policy))
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -148,7 +146,7 @@ class Workspace:
     @cached_property
     def accepted_places(self) -> DataFrame:
         return _keep(orders.accepted_places(self.tables.order_log, self.site_log,
-                                            self.liveness))
+                                            self.order_liveness))
 
     @cached_property
     def order_state(self) -> DataFrame:
@@ -161,7 +159,7 @@ class Workspace:
 
     @cached_property
     def links(self) -> DataFrame:
-        deletes = sites.applied_deletes(self.site_log, self.liveness)
+        deletes = sites.applied_deletes(self.site_log, self.order_liveness)
         return _keep(orders.live_order_links(self.accepted_places, self.order_state, deletes))
 
     @cached_property

@@ -17,7 +17,7 @@ def test_exports_from_partition_folders(spark):
     root = tempfile.mkdtemp(prefix="supplyplan-exports-")
     files = {("7", "Shed 1", "3"): "North - T - Depot - L - X: 0.5 Y: 0.5,2026.03.01-10.00.00\nBandage,4\n",
              ("7", "Shed 1", "9"): "bad header\n",
-             ("8", "Yard", "4"): "﻿South - T - Depot - L - X: 0.1 Y: 0.2,2026.03.01-10.00.00\r\n"}
+             ("8", "007", "4"): "﻿South - T - Depot - L - X: 0.1 Y: 0.2,2026.03.01-10.00.00\r\n"}
     for (tenant, site, seq), text in files.items():
         folder = os.path.join(root, f"tenant_id={tenant}", f"site_name={site}", f"seq={seq}")
         os.makedirs(folder)
@@ -25,7 +25,7 @@ def test_exports_from_partition_folders(spark):
             f.write(text)
     df = read_inventory_exports(spark, root)
     assert rows(df, "command_id", "tenant_id", "site_name", "file_name") == {
-        (3, 7, "Shed 1", "export.csv"), (9, 7, "Shed 1", "export.csv"), (4, 8, "Yard", "export.csv")}
+        (3, 7, "Shed 1", "export.csv"), (9, 7, "Shed 1", "export.csv"), (4, 8, "007", "export.csv")}
     meta = exports.upload_metadata(exports.gate(df))
     assert rows(meta, "command_id", "region", "x") == {(3, "North", 0.5), (4, "South", 0.1)}
 

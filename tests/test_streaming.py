@@ -78,7 +78,7 @@ def test_reminder_stream_fires_each_once(spark):
         return expiry.reminder_alerts(expiry.timer_stream(spark, f"{root}/in"))
 
     expiry.run_to_table(stream(), f"{root}/out", f"{root}/ckpt")
-    expiry.heartbeat_rows(spark, AS_OF + ".001", schema, "set_at") \
+    expiry.heartbeat_rows(spark, AS_OF, schema, "set_at") \
         .write.mode("append").parquet(f"{root}/in")
     expiry.run_to_table(stream(), f"{root}/out", f"{root}/ckpt")
     got = spark.read.schema(expiry.REMINDER_SCHEMA).parquet(f"{root}/out")
