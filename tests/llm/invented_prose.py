@@ -1,3 +1,5 @@
+"""Invented sentences for the tests of this folder."""
+
 from __future__ import annotations
 
 import random

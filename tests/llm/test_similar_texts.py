@@ -11,6 +11,8 @@ from supplyplan.llm.decontamination import find_items, remove_contaminated
 from supplyplan.llm.ngram_join import keep_one_of_each, similar_texts
 from supplyplan.llm.repeated_passages import repeated_passages
 
+pytest_plugins = ("invented_prose",)
+
 DOCUMENTS = "doc_id long, text string, source string, row string, key string"
 
 
