@@ -5,8 +5,8 @@ it in the same group (the latest add of a site, the anchor in force, ...).
 A plain window partitioned by the group sends a whole group to one task, so a
 site or tenant holding a large share of all rows would serialize the job.
 
-``carry`` computes the same values as a running ``max`` (or ``min`` looking
-forward) in two parallel phases:
+``carry`` computes the same values as a running ``max`` over earlier rows, and a
+``min`` over later ones, in two parallel phases:
 
 1. a window per (group, chunk), where a chunk is a fixed range of the ordering
    key, so no window partition exceeds one chunk;
@@ -29,46 +29,35 @@ CHUNK_COL = "_chunk"
 
 
 def carry(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-          values: Mapping[str, Column], *, include_current: bool = False,
-          forward: bool = True, chunk_bits: int = 20) -> DataFrame:
-    """Add one column per entry of ``values``.
-
-    With ``forward`` each new column is the maximum of its expression over the
-    earlier rows of the group in ``order`` (and the row itself with
-    ``include_current``); otherwise it is the minimum over the later rows.
-    ``order[0]`` must be a long key; it also defines the chunks.
+          values: Mapping[str, Column], following: Mapping[str, Column] | None = None, *,
+          include_current: bool = False, chunk_bits: int = 20) -> DataFrame:
+    """Add one column per entry of ``values`` and ``following``.
+
+    A column of ``values`` is the maximum of its expression over the earlier
+    rows of the group in ``order`` (and the row itself with
+    ``include_current``); one of ``following`` is the minimum over the later
+    rows. ``order[0]`` must be a long key; it also defines the chunks. Both
+    phases read ``df``, so a caller should pass a stored table.
     """
-    keys = list(keys)
-    order_cols = [F.col(c) for c in order]
-    agg = F.max if forward else F.min
-    combine = F.greatest if forward else F.least
-    names = list(values)
-    tmp = {name: f"_v_{name}" for name in names}
-
-    if forward:
-        within = Window.partitionBy(*keys, CHUNK_COL).orderBy(*order_cols).rowsBetween(
-            Window.unboundedPreceding, 0 if include_current else -1)
-        across = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(
-            Window.unboundedPreceding, -1)
-    else:
-        within = Window.partitionBy(*keys, CHUNK_COL).orderBy(*order_cols).rowsBetween(
-            0 if include_current else 1, Window.unboundedFollowing)
-        across = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(
-            1, Window.unboundedFollowing)
+    keys, following = list(keys), dict(following or {})
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    within = Window.partitionBy(*keys, CHUNK_COL).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy(CHUNK_COL)
+    plans = [(name, value, F.max, F.greatest, within.rowsBetween(first, 0 if include_current else -1),
+              across.rowsBetween(first, -1)) for name, value in values.items()]
+    plans += [(name, value, F.min, F.least, within.rowsBetween(1, last), across.rowsBetween(1, last))
+              for name, value in following.items()]
 
     staged = df.select("*", F.shiftright(F.col(order[0]), chunk_bits).alias(CHUNK_COL),
-                       *[values[name].alias(tmp[name]) for name in names])
-    staged = staged.select("*", *[agg(tmp[name]).over(within).alias(f"_in_{name}")
-                                  for name in names])
+                       *[value.alias(f"_v_{name}") for name, value, *_ in plans])
     summary = staged.groupBy(*keys, CHUNK_COL).agg(
-        *[agg(tmp[name]).alias(f"_tot_{name}") for name in names])
-    carried = summary.select(
-        *keys, CHUNK_COL,
-        *[agg(f"_tot_{name}").over(across).alias(f"_cr_{name}") for name in names])
-
-    joined = staged.join(carried, on=[*keys, CHUNK_COL], how="left")
-    helper = {CHUNK_COL} | {c for name in names
-                            for c in (tmp[name], f"_in_{name}", f"_cr_{name}")}
-    kept = [F.col(c) for c in df.columns if c not in values and c not in helper]
-    return joined.select(*kept, *[combine(F.col(f"_in_{name}"), F.col(f"_cr_{name}")).alias(name)
-                                  for name in names])
+        *[best(f"_v_{name}").alias(f"_tot_{name}") for name, _, best, *_ in plans])
+    carried = summary.select(*keys, CHUNK_COL, *[
+        best(f"_tot_{name}").over(chunks).alias(f"_cr_{name}") for name, _, best, _, _, chunks in plans])
+    near = staged.select("*", *[
+        best(f"_v_{name}").over(rows).alias(f"_in_{name}") for name, _, best, _, rows, _ in plans])
+    added = {name for name, *_ in plans}
+    return near.join(carried, on=[*keys, CHUNK_COL], how="left").select(
+        *[F.col(c) for c in df.columns if c not in added],
+        *[combine(F.col(f"_in_{name}"), F.col(f"_cr_{name}")).alias(name)
+          for name, _, _, combine, *_ in plans])

@@ -7,13 +7,16 @@ setting, else to :data:`supplyplan.policy.DEFAULT_AS_OF`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyplan.functions.times import utc
 from supplyplan.operators import catalog, exports, netting, orders, search, sites, sketches, tenants
 from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.plans import expansion, reports
-from supplyplan.session import checkpoint_dir, cut_lineage
+from supplyplan.session import cut_lineage
 from supplyplan.sources import outputs, state
 from supplyplan.workspace import Workspace
 
@@ -421,10 +424,6 @@ def facility_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Saved state -----------------------------------------------------------
 
 
-def _state_folder(spark: SparkSession, label: str) -> str:
-    return state.fresh_folder(checkpoint_dir(spark), label)
-
-
 def load_saved_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site records of each tenant's latest saved site document."""
     return state.load_saved_sites(Workspace(spark, tables_dir).tables.state_docs)
@@ -440,6 +439,11 @@ def load_saved_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.load_saved_orders(Workspace(spark, tables_dir).tables.state_docs)
 
 
+def load_saved_config(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenant's latest readable saved configuration."""
+    return state.load_saved_config(Workspace(spark, tables_dir).tables.state_docs)
+
+
 def state_doc_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved documents that cannot be loaded."""
     return state.state_doc_errors(Workspace(spark, tables_dir).tables.state_docs)
@@ -456,7 +460,7 @@ def conform_site_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     timestamped copy of the documents is kept."""
     ws = Workspace(spark, tables_dir)
     docs = ws.tables.state_docs
-    state.snapshot_state({"state_docs": docs}, _state_folder(spark, "snapshots"))
+    state.snapshot_state({"state_docs": docs}, f"{state.state_root(spark)}/snapshots")
     return state.conform_site_records(docs, ws.policy)
 
 
@@ -466,10 +470,37 @@ def _state_tables(ws: Workspace) -> dict[str, DataFrame]:
 
 
 def save_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write tenants, sites, stock and orders partitioned by tenant into a
-    folder of the checkpoint location; returns the per-tenant write report."""
+    """Save tenants, sites, stock and orders into the lasting store, writing only
+    tenants that changed; returns what was done for each table and tenant."""
     ws = Workspace(spark, tables_dir)
-    return state.write_state(_state_tables(ws), _state_folder(spark, "state"))
+    return state.write_state(_state_tables(ws), f"{state.state_root(spark)}/current")
+
+
+RESAVE_AT = "2026-04-20 00:00:00"
+
+
+def resave_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Save the state as of a week before the end of the logs, then the final one,
+    and report per tenant and part what the second save did.
+
+    ``rows`` are counted in the store after the second save.
+    """
+    root = root or f"{state.state_root(spark)}/weekly"
+    logs = {name: Workspace(spark, tables_dir).tables.raw(name).where(F.col("ts") < utc(RESAVE_AT))
+            for name in ("site_log", "export_files", "order_log")}
+
+    def parts(ws: Workspace) -> dict[str, DataFrame]:
+        return {"sites": ws.sites, "stock": ws.stock, "order_lines": ws.order_lines,
+                "order_links": ws.links}
+
+    state.write_state(parts(Workspace(spark, tables_dir, overrides=logs)), root)
+    report = state.write_state(parts(Workspace(spark, tables_dir)), root).drop("rows")
+    held = reduce(DataFrame.unionByName, [
+        state.read_state(spark, root, name).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("held"))
+        .withColumn("table", F.lit(name)) for name in ("sites", "stock", "order_lines", "order_links")])
+    return report.join(held, ["table", "tenant_id"], "left").select(
+        "tenant_id", F.col("table").alias("part"), "action",
+        F.coalesce("held", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,7 +508,7 @@ def snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns row counts per table and snapshot."""
     ws = Workspace(spark, tables_dir)
     tables = {**_state_tables(ws), "state_docs": ws.tables.state_docs}
-    folder = _state_folder(spark, "snapshots")
+    folder = f"{state.state_root(spark)}/snapshots"
     state.snapshot_state(tables, folder)
     parts = [spark.read.parquet(f"{folder}/{name}").groupBy("snapshot_ts")
              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"),

@@ -8,6 +8,8 @@ deletes of names that are not live are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,25 +28,33 @@ def _minus_seconds(ts: Column, seconds: Column) -> Column:
     return ts - F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
+def timer_settings(policy: Policy = DEFAULT_POLICY) -> list[Column]:
+    """The timer columns of an add command; settings left out take their defaults."""
+    return [F.coalesce(F.col(name), F.lit(default)).cast("int").alias(name) for name, default in (
+        ("ttl_minutes", policy.default_ttl_minutes), ("warn_seconds", policy.default_warn_seconds),
+        ("urgent_seconds", policy.default_urgent_seconds))]
+
+
 def _incarnation(policy: Policy) -> Column:
     return F.struct(
         F.col("command_id").alias("add_id"), F.col("ts").alias("add_ts"),
-        F.col("access_code"),
-        F.col("ttl_minutes"), F.col("warn_seconds"), F.col("urgent_seconds"))
+        F.col("access_code"), *timer_settings(policy))
 
 
-def site_timeline(site_log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def site_timeline(site_log: DataFrame, policy: Policy = DEFAULT_POLICY,
+                  following: Mapping[str, Column] | None = None) -> DataFrame:
     """Every (deduplicated) site command with the state it meets.
 
     Adds ``live_before`` (the site was live just before the command),
     ``applied`` (the command changed the site) and ``incarnation``, the add
-    in force after an applied command (null for ignored ones).
+    in force after an applied command (null for ignored ones). ``following``
+    may name values of the site's next command to add.
     """
     is_add = F.col("op") == "add"
     timeline = carry(
         site_log, SITE_KEYS, ["command_id"],
         {"prev_add": F.when(is_add, _incarnation(policy)),
-         "prev_del": F.when(F.col("op") == "delete", F.col("command_id"))})
+         "prev_del": F.when(F.col("op") == "delete", F.col("command_id"))}, following)
     live_before = F.col("prev_add").isNotNull() & (
         F.col("prev_del").isNull() | (F.col("prev_del") < F.col("prev_add.add_id")))
     return (timeline
@@ -125,13 +135,11 @@ def live_sites(site_log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
 def site_cycles(site_log: DataFrame, as_of: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per timer cycle: each add and applied refresh starts one.
 
-    A cycle ends at the site's next applied command (refresh, replacing add or
-    delete), else at ``as_of``.
+    A cycle ends at the site's next command, else at ``as_of``: the site is live
+    then, so whatever comes next is applied.
     """
-    applied = site_timeline(site_log, policy).where("applied")
-    nxt = F.struct("command_id", "ts", "op", "actor_id")
-    applied = carry(applied, SITE_KEYS, ["command_id"], {"next": nxt}, forward=False)
-    starts = applied.where(F.col("op").isin("add", "refresh"))
+    starts = site_timeline(site_log, policy, {"next": F.struct("command_id", "ts", "op", "actor_id")}) \
+        .where(F.col("applied") & F.col("op").isin("add", "refresh"))
     expires_at = _plus_minutes(F.col("ts"), F.col("incarnation.ttl_minutes"))
     return starts.select(
         *SITE_KEYS,
@@ -184,8 +192,7 @@ def alert_history(site_log: DataFrame, as_of: str, policy: Policy = DEFAULT_POLI
 
 
 def expiry_status(sites: DataFrame, as_of: str) -> DataFrame:
-    """Every live site with its expiry, seconds left and status at ``as_of``.
-    A site added without a timer has no expiry and a null status."""
+    """Every live site with its expiry, seconds left and status at ``as_of``."""
     now = utc(as_of)
     left_micros = F.unix_micros(F.col("expires_at")) - F.unix_micros(now)
     status = (F.when(F.col("expires_at").isNull(), F.lit(None))
@@ -234,7 +241,9 @@ def route_alerts(alerts: DataFrame, config: DataFrame) -> DataFrame:
 # directly; tests compare the jobs with it.
 
 LIVE_SITES_SQL = """
-WITH log AS (SELECT DISTINCT * FROM site_log),
+WITH log AS (SELECT DISTINCT * REPLACE (
+    coalesce(ttl_minutes, 3000) AS ttl_minutes, coalesce(warn_seconds, 28800) AS warn_seconds,
+    coalesce(urgent_seconds, 7200) AS urgent_seconds) FROM site_log),
 adds AS (
     SELECT * FROM log WHERE op = 'add'
     QUALIFY row_number() OVER (PARTITION BY tenant_id, site_name ORDER BY command_id DESC) = 1),
@@ -293,7 +302,9 @@ GROUP BY 1, 2
 
 # Timer cycles: every add and applied refresh, with the next applied command.
 _SITE_CYCLES_CTES = """
-WITH log AS (SELECT DISTINCT * FROM site_log),
+WITH log AS (SELECT DISTINCT * REPLACE (
+    coalesce(ttl_minutes, 3000) AS ttl_minutes, coalesce(warn_seconds, 28800) AS warn_seconds,
+    coalesce(urgent_seconds, 7200) AS urgent_seconds) FROM site_log),
 t AS (
     SELECT *,
            max(CASE WHEN op = 'add' THEN command_id END) OVER w AS prev_add,

@@ -27,6 +27,10 @@ class Policy:
     plain_run_tenths: int = 10
     # Catalog category of raw inputs.
     raw_category: str = "Raw resources"
+    # Timer of a site whose add names none: lifetime and the two warnings ahead of its end.
+    default_ttl_minutes: int = 3000
+    default_warn_seconds: int = 28_800
+    default_urgent_seconds: int = 7200
     # Upload gate and location guard.
     max_upload_bytes: int = 50_000
     location_decimals: int = 4

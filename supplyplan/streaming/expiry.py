@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from supplyplan.functions.times import utc
+from supplyplan.operators.sites import timer_settings
 from supplyplan.schemas import SOURCE_SCHEMAS
 
 ALERT_SCHEMA = T.StructType([
@@ -182,7 +183,9 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
 def expiry_alerts(site_changes: DataFrame) -> DataFrame:
     """Alerts from a stream of site commands (and heartbeats); the streaming
     twin of :func:`supplyplan.operators.sites.alert_history`."""
-    return (_exact_ids(site_changes, ["command_id", "actor_id"])
+    timers = {c: setting for c, setting in zip(("ttl_minutes", "warn_seconds", "urgent_seconds"),
+                                               timer_settings(), strict=True)}
+    return (_exact_ids(site_changes.withColumns(timers), ["command_id", "actor_id"])
             .withColumn("ts_us_utc", F.unix_micros("ts"))
             .withColumn("_event_time", _event_time("ts"))
             .withWatermark("_event_time", "0 seconds")

@@ -71,11 +71,12 @@ class Workspace:
     # Sites -------------------------------------------------------------
     @cached_property
     def site_log(self) -> DataFrame:
-        return self.tables.site_log
+        """The site log without repeated deliveries, stored because replays read it several times."""
+        return _keep(self.tables.site_log)
 
     @cached_property
     def sites(self) -> DataFrame:
-        return _keep(sites.live_sites(self.site_log, self.policy))
+        return _keep(sites.live_sites(self.tables.raw("site_log"), self.policy))
 
     @cached_property
     def config(self) -> DataFrame:

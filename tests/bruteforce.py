@@ -92,6 +92,8 @@ class Model:
                 else:
                     day[3] += 1
                 if r["op"] == "add":
+                    r = {**r, **{c: d if r[c] is None else r[c] for c, d in (
+                        ("ttl_minutes", 3000), ("warn_seconds", 28800), ("urgent_seconds", 7200))}}
                     self._close(open_cycle, key, ts, "add", r)
                     if key not in live:
                         self.site_created[key] = cid
