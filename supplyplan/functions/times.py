@@ -28,6 +28,13 @@ def utc_text(col: Column, pattern: str | None = None) -> Column:
     return F.try_to_timestamp(stamped, F.lit(pattern + "X"))
 
 
+def utc_seconds_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, fractions cut off."""
+    second = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.when(ts.isNotNull(), F.concat_ws(" ", utc_day(ts).cast("string"), clock))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))

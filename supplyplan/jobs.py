@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from supplyplan.functions.times import utc
 from supplyplan.operators import catalog, exports, netting, orders, search, sites, sketches, tenants
 from supplyplan.operators.reminders import due_reminders as _due_reminders
+from supplyplan.operators.reminders import load_reminders, save_reminders
 from supplyplan.plans import expansion, reports
 from supplyplan.session import cut_lineage
 from supplyplan.sources import outputs, state
@@ -139,6 +140,13 @@ def authorized_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tenants.authorized_sites(ws.tables.member_roles, ws.config, ws.sites)
 
 
+def unauthorized_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commands whose user lacked the access role, or whose tenant had no configuration."""
+    t = Workspace(spark, tables_dir).tables
+    logs = {"site": t.raw("site_log"), "export": t.raw("export_files"), "order": t.raw("order_log")}
+    return tenants.unauthorized_commands(logs, t.tenant_log, t.member_roles)
+
+
 def tenant_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard row per tenant."""
     ws = Workspace(spark, tables_dir)
@@ -153,6 +161,14 @@ def due_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _due_reminders(ws.tables.timers, ws.as_of)
 
 
+def restore_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reminders, saved to a shared file and loaded again as after a restart."""
+    ws = Workspace(spark, tables_dir)
+    path = f"{outputs.run_folder(spark, 'reminders')}/reminders"
+    save_reminders(ws.tables.timers, path)
+    return load_reminders(spark, path, ws.as_of)
+
+
 def search_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First live site and order names matching each search term per tenant."""
     ws = Workspace(spark, tables_dir)
@@ -184,6 +200,12 @@ def upload_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "anchor_type", "anchor_label", "anchor_x", "anchor_y", "passed")
 
 
+def site_location_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads from another place than their site's anchor, with the distance moved."""
+    ws = Workspace(spark, tables_dir)
+    return exports.site_location_moves(ws.metadata, ws.site_log, ws.policy)
+
+
 def ingest_inventory_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One verdict per uploaded export, with bad-line and unknown-item counts.
 
@@ -226,6 +248,12 @@ def stock_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.stock_deltas(ws.current_uploads, previous, ws.lines_of(both))
 
 
+def stock_runout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until each item at each live site runs out."""
+    ws = Workspace(spark, tables_dir)
+    return exports.stock_runout(ws.verdicts, ws.sites, ws.accepted_lines)
+
+
 def snapshot_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age of each live site's current export."""
     return Workspace(spark, tables_dir).ages
@@ -333,6 +361,12 @@ def order_fulfillment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workspace(spark, tables_dir).fulfillment
 
 
+def stock_elsewhere(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sites outside an order hold of the items it is short of."""
+    ws = Workspace(spark, tables_dir)
+    return netting.stock_elsewhere(ws.fulfillment, ws.links, ws.site_stock)
+
+
 def paginate_fulfillment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fulfillment lines split into pages per order."""
     ws = Workspace(spark, tables_dir)
@@ -410,6 +444,18 @@ def plan_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.plan_graph_edges(Workspace(spark, tables_dir).plan(False)[1])
 
 
+def order_lead_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan layers and open leaf items of every live order."""
+    ws = Workspace(spark, tables_dir)
+    return reports.order_lead_layers(ws.order_state, *ws.plan(False))
+
+
+def producible_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each live site can produce now, and which ingredient limits it."""
+    ws = Workspace(spark, tables_dir)
+    return reports.producible_items(ws.site_stock, ws.ranked(False))
+
+
 def raw_material_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf shortfall per tenant and item over all plans."""
     netting_rows, production = Workspace(spark, tables_dir).plan(False)

@@ -19,6 +19,7 @@ from supplyplan.functions.text import (DIGITS, INTEGER, csv_pair, explode_lines,
 from supplyplan.functions.times import utc, utc_text
 from supplyplan.operators.sites import SITE_KEYS, live_at
 from supplyplan.policy import DEFAULT_POLICY, Policy
+from supplyplan.session import cut_lineage
 
 _NAME = r"([^-]+)"
 _DECIMAL = r"([0-9]+(?:\.[0-9]+)?)"
@@ -81,6 +82,31 @@ def _steps(value: Column, policy: Policy) -> Column:
     return F.round(F.round(value, policy.location_decimals) * scale).cast("bigint")
 
 
+def _anchored(metadata: DataFrame, site_log: DataFrame, liveness: DataFrame | None,
+              include_current: bool) -> DataFrame:
+    """Uploads to live sites with the ``anchor`` in force: the latest upload that
+    set one, with or without the upload itself. Stored, as replays read it twice."""
+    if liveness is None:
+        liveness = live_at(metadata.select(*SITE_KEYS, "command_id"), site_log)
+    considered = metadata.join(liveness, [*SITE_KEYS, "command_id"]).where("live")
+    inc = [*SITE_KEYS, "incarnation_id"]
+    first = considered.groupBy(*inc).agg(F.min("command_id").alias("_first"))
+    staged = cut_lineage(considered.join(first, inc).withColumn(
+        "_sets", F.coalesce("is_override", F.lit(False)) | (F.col("command_id") == F.col("_first"))))
+    anchor = F.struct("command_id", "region", "site_type", "site_label", "x", "y")
+    return carry(staged, inc, ["command_id"], {"anchor": F.when(F.col("_sets"), anchor)},
+                 include_current=include_current)
+
+
+def _at_anchor(policy: Policy) -> Column:
+    tol = policy.location_tolerance_steps
+    return ((F.col("region") == F.col("anchor.region"))
+            & (F.col("site_type") == F.col("anchor.site_type"))
+            & (F.col("site_label") == F.col("anchor.site_label"))
+            & (F.abs(_steps(F.col("x"), policy) - _steps(F.col("anchor.x"), policy)) <= tol)
+            & (F.abs(_steps(F.col("y"), policy) - _steps(F.col("anchor.y"), policy)) <= tol))
+
+
 def upload_guard(metadata: DataFrame, site_log: DataFrame,
                  policy: Policy = DEFAULT_POLICY, liveness: DataFrame | None = None) -> DataFrame:
     """Compare each upload to a live site with its site's anchor location.
@@ -93,22 +119,8 @@ def upload_guard(metadata: DataFrame, site_log: DataFrame,
     ``liveness`` may carry precomputed :func:`live_at` results covering these
     uploads.
     """
-    if liveness is None:
-        liveness = live_at(metadata.select(*SITE_KEYS, "command_id"), site_log)
-    considered = metadata.join(liveness, [*SITE_KEYS, "command_id"]).where("live")
-    inc = [*SITE_KEYS, "incarnation_id"]
-    first = considered.groupBy(*inc).agg(F.min("command_id").alias("_first"))
-    staged = considered.join(first, inc).withColumn(
-        "_sets", F.col("is_override") | (F.col("command_id") == F.col("_first")))
-    anchor = F.struct("command_id", "region", "site_type", "site_label", "x", "y")
-    staged = carry(staged, inc, ["command_id"], {"anchor": F.when(F.col("_sets"), anchor)},
-                   include_current=True)
-    tol = policy.location_tolerance_steps
-    matches = ((F.col("region") == F.col("anchor.region"))
-               & (F.col("site_type") == F.col("anchor.site_type"))
-               & (F.col("site_label") == F.col("anchor.site_label"))
-               & (F.abs(_steps(F.col("x"), policy) - _steps(F.col("anchor.x"), policy)) <= tol)
-               & (F.abs(_steps(F.col("y"), policy) - _steps(F.col("anchor.y"), policy)) <= tol))
+    staged = _anchored(metadata, site_log, liveness, include_current=True)
+    matches = _at_anchor(policy)
     return staged.select(
         "command_id", "tenant_id", "site_name", "region", "site_type", "site_label", "x", "y",
         "exported_at", "is_override", "incarnation_id",
@@ -119,6 +131,29 @@ def upload_guard(metadata: DataFrame, site_log: DataFrame,
         (F.col("_sets") | F.coalesce(matches, F.lit(False))).alias("passed"))
 
 
+def site_location_moves(metadata: DataFrame, site_log: DataFrame,
+                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Uploads whose location differs from the anchor just before them:
+    ``relocated`` when an override moves the anchor, else ``rejected``.
+
+    ``distance`` is in fractions of the map, null between regions. The first
+    upload of a site has nothing to differ from.
+    """
+    moved = _anchored(metadata, site_log, None, include_current=False) \
+        .where(F.col("anchor").isNotNull() & ~_at_anchor(policy))
+    dx = _steps(F.col("x"), policy) - _steps(F.col("anchor.x"), policy)
+    dy = _steps(F.col("y"), policy) - _steps(F.col("anchor.y"), policy)
+    return moved.select(
+        "command_id", *SITE_KEYS,
+        F.when(F.col("is_override"), "relocated").otherwise("rejected").alias("kind"),
+        "region", "site_type", "site_label", "x", "y",
+        F.col("anchor.region").alias("anchor_region"), F.col("anchor.site_type").alias("anchor_type"),
+        F.col("anchor.site_label").alias("anchor_label"), F.col("anchor.x").alias("anchor_x"),
+        F.col("anchor.y").alias("anchor_y"),
+        F.when(F.col("region") == F.col("anchor.region"),
+               F.sqrt((dx * dx + dy * dy).cast("double")) / 10 ** policy.location_decimals).alias("distance"))
+
+
 def upload_verdicts(gated: DataFrame, guard: DataFrame) -> DataFrame:
     """Exactly one verdict per distinct command, checked in order: too_large,
     not_utf8, bad_header, unknown_site, guard_mismatch, accepted."""
@@ -227,6 +262,44 @@ def stock_deltas(current: DataFrame, previous: DataFrame, lines: DataFrame) -> D
                       "previous_id", "current_id")
 
 
+def stock_runout(verdicts: DataFrame, sites: DataFrame, lines: DataFrame) -> DataFrame:
+    """When each item at each live site runs out, at the pace its stock fell so far.
+
+    All accepted uploads since the site's latest add count; an item that one of
+    them leaves out has amount 0 there. Sites with fewer than two uploads, or
+    none later than the first, have no pace and no rows.
+    """
+    accepted = verdicts.where(F.col("verdict") == "accepted").join(
+        sites.select(*SITE_KEYS, F.col("added_id").alias("incarnation_id")),
+        [*SITE_KEYS, "incarnation_id"], "left_semi")
+    uploads = cut_lineage(accepted.select(*SITE_KEYS, "command_id", "ts"))
+    span = uploads.groupBy(*SITE_KEYS).agg(
+        F.max("command_id").alias("last_id"),
+        ((F.unix_micros(F.max_by("ts", "command_id")) - F.unix_micros(F.min_by("ts", "command_id")))
+         / F.lit(86_400_000_000.0)).alias("days")).where(F.col("days") > 0)
+    chain = carry(uploads, SITE_KEYS, ["command_id"], {"previous_id": F.col("command_id")},
+                  {"next_id": F.col("command_id")}).select("command_id", "previous_id", "next_id")
+    held = lines.where("known").groupBy(*SITE_KEYS, "item", "command_id") \
+        .agg(F.sum("amount").alias("amount")).join(chain, "command_id")
+    # Each amount is what one upload shows and what the next one is compared with.
+    seen = held.select(*SITE_KEYS, "item", F.inline(F.array(
+        F.struct("command_id", F.col("amount").alias("now"), F.lit(0).cast("bigint").alias("before"),
+                 F.col("previous_id").isNull().alias("first")),
+        F.struct(F.col("next_id").alias("command_id"), F.lit(0).cast("bigint").alias("now"),
+                 F.col("amount").alias("before"), F.lit(False).alias("first"))))) \
+        .where(F.col("command_id").isNotNull()) \
+        .groupBy(*SITE_KEYS, "item", "command_id") \
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("first").alias("first"))
+    change = F.when(F.col("first"), 0).otherwise(F.col("now") - F.col("before"))
+    totals = seen.join(span, SITE_KEYS).groupBy(*SITE_KEYS, "item", "days").agg(
+        F.sum(F.when(F.col("command_id") == F.col("last_id"), F.col("now"))).cast("bigint").alias("amount"),
+        F.sum(F.greatest(-change, F.lit(0))).cast("bigint").alias("used"),
+        F.sum(F.greatest(change, F.lit(0))).cast("bigint").alias("restocked"))
+    return totals.where(F.col("amount") > 0).select(
+        *SITE_KEYS, "item", "amount", "used", "restocked", "days",
+        F.when(F.col("used") > 0, F.col("amount") * F.col("days") / F.col("used")).alias("days_left"))
+
+
 def export_quarantine(verdicts: DataFrame) -> DataFrame:
     """Every rejected upload with its reason and raw first line."""
     return verdicts.where(F.col("verdict") != "accepted").select(

@@ -78,6 +78,38 @@ def order_pool_contents(links: DataFrame, stock: DataFrame) -> DataFrame:
         .agg(F.sum("amount").cast("bigint").alias("pooled"))
 
 
+def stock_elsewhere(fulfillment: DataFrame, links: DataFrame, stock: DataFrame) -> DataFrame:
+    """For each line that an order is short of, what the tenant's sites outside
+    the order hold, and which of them holds most (ties: first name).
+
+    Sums outside are the tenant's totals less those of the linked sites. The
+    best outside site is among the first ``n + 1`` holders if the order has
+    ``n`` linked ones, so no more than these are looked at.
+    """
+    held = stock.where(F.col("amount") > 0)
+    by_amount = Window.partitionBy("tenant_id", "item").orderBy(F.desc("amount"), "site_name")
+    holders = held.withColumn("place", F.row_number().over(by_amount))
+    totals = held.groupBy("tenant_id", "item").agg(F.sum("amount").alias("total"),
+                                                   F.count(F.lit(1)).alias("holders"))
+    short = fulfillment.where(F.col("missing") > 0).select(*ORDER_KEYS, "item", "missing")
+    line = [*ORDER_KEYS, "item", "missing"]
+    own = short.join(links, ORDER_KEYS).join(held, [*SITE_KEYS, "item"]).groupBy(*line).agg(
+        F.sum("amount").alias("own"), F.collect_set("site_name").alias("own_sites"))
+    lines = short.join(own.drop("missing"), [*ORDER_KEYS, "item"], "left") \
+        .withColumn("own_sites", F.coalesce("own_sites", F.array().cast("array<string>")))
+    best = lines.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("own_sites") + 1))) \
+        .join(holders, ["tenant_id", "item", "place"]) \
+        .where(~F.array_contains("own_sites", F.col("site_name"))) \
+        .groupBy(*ORDER_KEYS, "item").agg(F.min_by(F.struct("site_name", "amount"), "place").alias("best"))
+    elsewhere = F.coalesce("total", F.lit(0)) - F.coalesce("own", F.lit(0))
+    return lines.join(totals, ["tenant_id", "item"], "left").join(best, [*ORDER_KEYS, "item"], "left").select(
+        *line, elsewhere.cast("bigint").alias("elsewhere"),
+        (F.coalesce("holders", F.lit(0)) - F.size("own_sites")).cast("bigint").alias("sites"),
+        F.col("best.site_name").alias("best_site"),
+        F.coalesce("best.amount", F.lit(0)).cast("bigint").alias("best_amount"),
+        F.greatest(F.col("missing") - elsewhere, F.lit(0)).cast("bigint").alias("still_missing"))
+
+
 def paginate(fulfillment: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Page number and count for each order's lines, ordered by item."""
     per_order = Window.partitionBy(*ORDER_KEYS)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyplan.functions.running import carry
 from supplyplan.operators.sites import SITE_KEYS
+from supplyplan.session import cut_lineage
 
 
 def tenant_config(tenant_log: DataFrame) -> DataFrame:
@@ -26,6 +30,35 @@ def authorized_sites(member_roles: DataFrame, config: DataFrame, sites: DataFram
         .select("user_id", "tenant_id", "site_name", "access_code")
 
 
+def unauthorized_commands(logs: dict[str, DataFrame], tenant_log: DataFrame,
+                          member_roles: DataFrame) -> DataFrame:
+    """Commands of users who lacked the tenant's access role, or of tenants not
+    yet configured. ``logs`` maps a source name to its command log.
+
+    A command is judged by the configuration with the highest command_id below
+    its own. Roles have no history, so a role held now counts at all times.
+    """
+    columns = ["command_id", "tenant_id", "actor_id", "ts"]
+    commands = reduce(DataFrame.unionByName, [
+        log.select(F.lit(source).alias("source"), *columns).dropDuplicates(["command_id"])
+        for source, log in logs.items()])
+    none = F.lit(None)
+    configs = tenant_log.select("tenant_id", "command_id", "access_role").distinct().select(
+        none.cast("string").alias("source"), "command_id", "tenant_id", none.cast("bigint").alias("actor_id"),
+        none.cast("timestamp").alias("ts"), F.struct("command_id", "access_role").alias("config"))
+    merged = cut_lineage(commands.withColumn("config", none.cast(configs.schema["config"].dataType))
+                         .unionByName(configs))
+    judged = carry(merged, ["tenant_id"], ["command_id"], {"in_force": F.col("config")}) \
+        .where(F.col("source").isNotNull())
+    roles = member_roles.select("tenant_id", F.col("user_id").alias("actor_id"),
+                                F.col("role_id").alias("_role"), F.lit(True).alias("_held")).distinct()
+    checked = judged.withColumn("_role", F.col("in_force.access_role")) \
+        .join(roles, ["tenant_id", "actor_id", "_role"], "left")
+    reason = F.when(F.col("in_force").isNull(), "not_configured").when(F.col("_held").isNull(), "no_role")
+    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
+        .select("source", *columns, "reason")
+
+
 def tenant_overview(site_log: DataFrame, order_log: DataFrame, tenant_log: DataFrame,
                     sites: DataFrame, status: DataFrame, orders: DataFrame,
                     fulfillment: DataFrame, config: DataFrame) -> DataFrame:

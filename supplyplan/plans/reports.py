@@ -36,16 +36,52 @@ def plan_graph_edges(production: DataFrame) -> DataFrame:
     return makes.unionByName(feeds)
 
 
+def open_leaves(netting: DataFrame, production: DataFrame) -> DataFrame:
+    """Short lines of a plan that nothing is produced for."""
+    made = production.select(*ORDER_KEYS, "layer", "item").distinct()
+    return netting.where(F.col("missing") > 0).join(made, [*ORDER_KEYS, "layer", "item"], "left_anti")
+
+
 def raw_material_totals(netting: DataFrame, production: DataFrame) -> DataFrame:
     """Leaf shortfall per tenant and item over all orders' plans."""
-    made = production.select(*ORDER_KEYS, "layer", "item").distinct()
-    leaves = netting.where(F.col("missing") > 0) \
-        .join(made, [*ORDER_KEYS, "layer", "item"], "left_anti")
-    return leaves.groupBy("tenant_id", "item").agg(
+    return open_leaves(netting, production).groupBy("tenant_id", "item").agg(
         F.sum("missing").cast("bigint").alias("missing_total"),
         F.count_distinct("order_name").alias("orders"))
 
 
+def order_lead_layers(orders: DataFrame, netting: DataFrame, production: DataFrame) -> DataFrame:
+    """Plan layers of each live order (0 without valid lines) and its open leaf
+    items, as a measure of how long it takes to produce."""
+    layers = netting.groupBy(*ORDER_KEYS).agg((F.max("layer") + 1).alias("layers"))
+    leaves = open_leaves(netting, production).groupBy(*ORDER_KEYS).agg(
+        F.array_sort(F.collect_set("item")).alias("leaf_items"), F.sum("missing").alias("leaf_missing"))
+    return orders.select(*ORDER_KEYS).join(layers, ORDER_KEYS, "left").join(leaves, ORDER_KEYS, "left").select(
+        *ORDER_KEYS, F.coalesce("layers", F.lit(0)).cast("int").alias("layers"),
+        F.coalesce("leaf_items", F.array().cast("array<string>")).alias("leaf_items"),
+        F.coalesce("leaf_missing", F.lit(0)).cast("bigint").alias("leaf_missing"))
+
+
+def producible_items(stock: DataFrame, ranked: DataFrame) -> DataFrame:
+    """What each site can produce from the stock it holds: runs of every recipe
+    on its own, and the ingredient that allows no further run (ties: first name)."""
+    recipes = ranked.groupBy("recipe_seq", F.col("item").alias("made_item")).agg(
+        F.min_by(F.struct("facility", "output_qty", "ingredients"), "rank").alias("r"))
+    needs = recipes.select("recipe_seq", "made_item", F.explode("r.ingredients").alias("i")) \
+        .groupBy("recipe_seq", "made_item", F.col("i.ingredient").alias("item")) \
+        .agg(F.sum("i.qty").alias("qty")).where(F.col("qty") > 0)
+    counts = needs.groupBy("recipe_seq", "made_item").agg(F.count(F.lit(1)).alias("ingredients"))
+    able = stock.join(needs, "item").withColumn("runs", F.call_function("div", F.col("amount"), F.col("qty"))) \
+        .where(F.col("runs") > 0) \
+        .groupBy(*SITE_KEYS, "recipe_seq", "made_item") \
+        .agg(F.count(F.lit(1)).alias("ingredients"), F.min(F.struct("runs", "item")).alias("least"))
+    return able.join(counts, ["recipe_seq", "made_item", "ingredients"]) \
+        .join(recipes, ["recipe_seq", "made_item"]).select(
+        *SITE_KEYS, "recipe_seq", F.col("made_item").alias("item"), "r.facility",
+        F.col("least.runs").alias("runs"),
+        (F.col("least.runs") * F.col("r.output_qty")).cast("bigint").alias("made"),
+        F.col("least.item").alias("limited_by"))
+
+
 def facility_workload(production: DataFrame) -> DataFrame:
     """Runs and discounted cost per tenant and facility, each production row
     counted once however many ingredients it has."""

@@ -28,13 +28,7 @@ from pyspark.sql import functions as F
 
 from supplyplan.operators.sites import SITE_KEYS, live_sites
 from supplyplan.schemas import SOURCE_SCHEMAS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from supplyplan.session import path_exists
 
 
 # Live sites --------------------------------------------------------------
@@ -127,7 +121,7 @@ class ScopedRecompute:
         logs = {}
         for name in self.logs.values():
             schema = SOURCE_SCHEMAS[name]
-            if _exists(spark, self.log_dir(name)):
+            if path_exists(spark, self.log_dir(name)):
                 log = spark.read.schema(schema).parquet(self.log_dir(name))
                 logs[name] = log.join(touched, self.scope, "left_semi").select(
                     *[f.name for f in schema.fields])

@@ -104,4 +104,5 @@ def test_live_sites_stream_restart(spark):
     want = sites.live_sites(spark.createDataFrame(log, schema))
     assert rows(got) == rows(want)
     assert rows(got, "site_name") == {("a",), ("b",), ("c",), ("d",)}
-    assert got.where(F.col("site_name") == "c").first().expires_at is None
+    # Added at hour 30 without a lifetime: the default is 50 hours.
+    assert got.where(F.col("site_name") == "c").first().expires_at == _h(80)
