@@ -29,7 +29,9 @@ def publish(df: DataFrame, folder: str, name: str,
     """Write ``df`` as Parquet table ``name`` in ``folder`` and return it read
     back, with its columns in the original order."""
     path = f"{folder}/{name}"
-    writer = df.write.mode("errorifexists")
+    # Rebalancing gathers the rows of a partition into few files and splits very large ones.
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
