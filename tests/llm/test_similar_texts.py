@@ -6,10 +6,12 @@ import re
 
 from pyspark.sql import functions as F
 
+from supplyplan.llm import repeated_passages as passages_module
 from supplyplan.llm.components import components
 from supplyplan.llm.decontamination import find_items, remove_contaminated
 from supplyplan.llm.ngram_join import keep_one_of_each, similar_texts
 from supplyplan.llm.repeated_passages import repeated_passages
+from supplyplan.llm.similar_sets import link_sets
 
 pytest_plugins = ("invented_prose",)
 
@@ -72,6 +74,22 @@ def test_passages_are_found_inside_paragraphs(spark, prose):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_a_common_sentence_is_compared_once(spark, prose, monkeypatch):
+    compared = []
+
+    def watched(sets, contents, *rest):
+        compared.extend(row["key"] for row in contents.select("key").collect())
+        return link_sets(sets, contents, *rest)
+
+    monkeypatch.setattr(passages_module, "link_sets", watched)
+    common = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join(common) + f".\n{prose(5)}") for i in range(3000)] + [(3000, " ".join([*common[:-1], "other"]) + ".")]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert len(compared) == len(set(compared))
+    assert {r["doc_id"] for r in found} == set(range(3001))
+    assert [r["doc_id"] for r in found if not r["removed"]] == [0]
+
+
 def test_benchmark_items_are_found_and_clean_documents_stay(spark, prose):
     items = [(1, prose(40)), (2, prose(25)), (3, prose(60)), (4, "Too short"), (5, None)]
     edge = items[2][1].split()
