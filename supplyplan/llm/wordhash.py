@@ -115,3 +115,13 @@ def shingles(hashes: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray,
         with_word = hashes[np.minimum(place + i, len(hashes) - 1)] if len(hashes) else total
         total += np.where(left > i, with_word, np.uint64(0)) * factor
     return mixed(total), begin
+
+
+def word_runs(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from each word on, and whether they are in one text."""
+    n = len(w.hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(w.hashes * _POWERS[0][:n], out=sums[1:])
+    count = max(0, n - size + 1)
+    text = np.repeat(np.arange(len(w.at) - 1), np.diff(w.at))
+    return mixed((sums[size:] - sums[:count]) * _POWERS[1][:count]), text[:count] == text[size - 1:]

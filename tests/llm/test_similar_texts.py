@@ -74,6 +74,20 @@ def test_passages_are_found_inside_paragraphs(spark, prose):
     assert repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_passages_have_their_true_ends_inside_sentences_and_in_short_lines(spark, prose):
+    def unbroken(count: int) -> str:
+        return prose(count).replace(".", "").lower()
+
+    inside, short, least = unbroken(60), unbroken(48).split(), unbroken(30)
+    lines = "\n".join(" ".join(short[i:i + 4]) for i in range(0, 48, 4))
+    rows = [(i, f"{unbroken(14 + i)} {inside} {unbroken(15)}.") for i in range(3)]
+    rows += [(i, f"{prose(20 + i)}\n{lines}\n{prose(20)}") for i in range(3, 6)]
+    rows += [(i, f"{unbroken(7 * i)} {least} {unbroken(33)}") for i in range(6, 8)] + [(8, least[:-9])]
+    found = {(r["doc_id"], r["first_word"], r["n_words"], r["keeper"]) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found == ({(i, 14 + i, 60, 0) for i in range(3)} | {(i, 20 + i, 48, 3) for i in range(3, 6)}
+                     | {(i, 7 * i, 30, 6) for i in range(6, 8)})
+
+
 def test_a_common_sentence_is_compared_once(spark, prose, monkeypatch):
     compared = []
 
