@@ -88,6 +88,17 @@ def test_passages_have_their_true_ends_inside_sentences_and_in_short_lines(spark
                      | {(i, 7 * i, 30, 6) for i in range(6, 8)})
 
 
+def test_paragraphs_with_one_changed_word_are_found_whole(spark, prose):
+    rows = []
+    for _ in range(12):
+        words = prose(54).replace(".", "").lower().split()
+        for own in (words, [*words[:12], "changed", *words[13:]]):
+            paragraph = ". ".join(" ".join(own[k:k + 18]) for k in range(0, 54, 18)) + "."
+            rows.append((len(rows), f"{prose(20)}\n{paragraph}\n{prose(20)}"))
+    found = {(r["doc_id"], r["first_word"], r["n_words"], r["removed"]) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(i, 20, 54, i % 2 == 1) for i in range(24)}
+
+
 def test_a_common_sentence_is_compared_once(spark, prose, monkeypatch):
     compared = []
 
