@@ -136,7 +136,8 @@ def _compare(similarity: float) -> Callable[[pa.Table], pa.Table]:
             linked[low:low + _ROWS] &= node[part][:, None] != node[other]
             links[place[part]] = linked[low:low + _ROWS] @ copies[other]
         root = names[_joined(linked, place[home], place[other], len(names))]
-        return pa.table({"node": names, "root": root, "links": links})
+        found = (links > 0) | (root != names)
+        return pa.table({"node": names[found], "root": root[found], "links": links[found]})
     return compare
 
 
@@ -149,7 +150,7 @@ def _every(blocks: Column) -> Column:
 
 
 def _link(classes: DataFrame, similarity: float) -> DataFrame:
-    """Links and components among distinct vectors (node, copies, vector)."""
+    """Links and components (node, links, component) of the distinct vectors (node, copies, vector) that have links."""
     wanted = min(MOST_PIVOTS, -(-classes.count() // CELL))
     chosen = classes.select("vector").orderBy(F.xxhash64("node"), "node").limit(wanted).toArrow().column("vector")
     by_width: dict[int, list[list[float]]] = {}
@@ -205,7 +206,9 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("node", F.monotonically_increasing_id()), "vectors")
     linked = _link(classes, similarity)
-    labelled = stored(classes.select("key", "node", "first_id", "copies").join(linked, "node"), "labelled")
+    labelled = stored(classes.select("key", "node", "first_id", "copies").join(linked, "node", "left").select(
+        "key", "first_id", "copies", F.coalesce("links", F.lit(0)).alias("links"),
+        F.coalesce("component", "node").alias("component")), "labelled")
     named = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = labelled.join(named, "component").select(
         "key", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id")
