@@ -16,7 +16,7 @@ from supplyplan.functions.times import utc
 from supplyplan.operators import catalog, exports, netting, orders, search, sites, sketches, tenants
 from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.operators.reminders import load_reminders, save_reminders
-from supplyplan.plans import expansion, reports
+from supplyplan.plans import expansion, joint, reports
 from supplyplan.session import cut_lineage
 from supplyplan.sources import outputs, state
 from supplyplan.workspace import Workspace
@@ -379,6 +379,12 @@ def contested_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.contested_items(ws.fulfillment, ws.links, ws.site_stock)
 
 
+def joint_order_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each tenant's orders can draw together, and what they really lack."""
+    ws = Workspace(spark, tables_dir)
+    return joint.joint_order_shortfall(ws.fulfillment, ws.links, ws.site_stock)
+
+
 # Plans -----------------------------------------------------------------
 
 
