@@ -18,7 +18,7 @@ from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.operators.reminders import load_reminders, save_reminders
 from supplyplan.plans import expansion, joint, reports
 from supplyplan.session import cut_lineage
-from supplyplan.sources import outputs, state
+from supplyplan.sources import files, outputs, state
 from supplyplan.workspace import Workspace
 
 # Catalog ---------------------------------------------------------------
@@ -215,14 +215,31 @@ def ingest_inventory_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, tables_dir)
     folder = outputs.run_folder(spark, "ingest_inventory_exports")
-    outputs.publish(ws.metadata, folder, "uploads")
-    # Current stock comes from the accepted lines already parsed for the counts.
-    stock = exports.current_stock(ws.current_uploads, ws.accepted_lines)
-    outputs.publish(stock, folder, "current_stock", ("tenant_id",))
-    outputs.publish(exports.export_quarantine(ws.verdicts), folder, "quarantine")
-    outputs.publish(exports.unknown_export_items(ws.accepted_lines), folder, "unknown_items")
-    report = exports.ingest_report(ws.verdicts, exports.line_summary(ws.accepted_lines))
-    return outputs.publish(report, folder, "verdicts")
+    return outputs.publish_together(spark, folder, {
+        "uploads": ws.metadata,
+        # Current stock comes from the accepted lines already parsed for the counts.
+        "current_stock": exports.current_stock(ws.current_uploads, ws.accepted_lines),
+        "quarantine": exports.export_quarantine(ws.verdicts),
+        "unknown_items": exports.unknown_export_items(ws.accepted_lines),
+        "verdicts": exports.ingest_report(ws.verdicts, exports.line_summary(ws.accepted_lines)),
+    }, by_tenant=("current_stock",))["verdicts"]
+
+
+def import_export_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in a folder of export files, sorted by tenant and site, and report on each site.
+
+    The stored exports are laid out as the files that users uploaded, and all that
+    follows is read from these files alone. Current stock, the rejected files with
+    their reason and the report are published together.
+    """
+    folder = outputs.run_folder(spark, "import_export_folder")
+    files.write_raw_files(Workspace(spark, tables_dir).tables.export_files, f"{folder}/files", "content", files.EXPORT_PATH)
+    arrived = files.read_inventory_exports(spark, f"{folder}/files")
+    ws = Workspace(spark, tables_dir, overrides={"export_files": arrived})
+    return outputs.publish_together(spark, folder, {
+        "current_stock": ws.stock, "quarantine": exports.export_quarantine(ws.verdicts),
+        "sites": exports.site_intake_report(ws.verdicts, ws.current_uploads, ws.stock),
+    }, by_tenant=("current_stock",))["sites"]
 
 
 def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,6 +314,31 @@ def live_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outputs.publish(lines, folder, "order_lines", ("tenant_id",))
 
 
+def ingest_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in order sheets as uploaded CSV files and give every file a verdict.
+
+    The sheets of the order log are laid out as files and read back; who placed an
+    order and which sites it names come from the log. Live orders with their lines
+    and links, malformed lines, unknown names and the verdicts are published together.
+    """
+    folder = outputs.run_folder(spark, "ingest_order_files")
+    log = Workspace(spark, tables_dir).tables.order_log
+    files.write_raw_files(log.where("op = 'place'"), f"{folder}/files", "sheet",
+                          {"tenant_id": "tenant_id", "order_name": "order_name", "seq": "command_id"})
+    sheets = files.read_order_files(spark, f"{folder}/files")
+    ws = Workspace(spark, tables_dir, overrides={
+        "order_log": cut_lineage(log.drop("sheet").join(sheets, "command_id", "left"))})
+    parsed = cut_lineage(orders.sheet_lines(ws.accepted_places))
+    return outputs.publish_together(spark, folder, {
+        "orders": ws.order_state, "order_links": ws.links,
+        "order_lines": orders.live_order_lines(ws.accepted_places, ws.order_state, ws.valid_names, ws.policy, parsed),
+        "rejected_lines": orders.rejected_order_lines(ws.accepted_places, parsed),
+        "unknown_items": orders.unknown_order_items(ws.accepted_places, ws.valid_names, ws.policy, parsed),
+        "verdicts": orders.placement_report(ws.tables.order_log.where("op = 'place'"), ws.accepted_places,
+                                            ws.order_state, parsed, ws.valid_names, ws.policy),
+    }, by_tenant=("order_lines",))["verdicts"]
+
+
 def live_order_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sites each live order draws on."""
     return Workspace(spark, tables_dir).links

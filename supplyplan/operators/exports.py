@@ -31,8 +31,8 @@ VERDICT_ORDER = ("too_large", "not_utf8", "bad_header", "unknown_site", "guard_m
                  "accepted")
 
 
-def gate(export_files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Size and encoding gate plus the decoded header line, one row per command.
+def gated_headers(export_files: DataFrame, policy: Policy = DEFAULT_POLICY, *more: str) -> DataFrame:
+    """Size and encoding gate plus the decoded header line of every row, with the columns ``more``.
 
     The body is dropped here; it is read again only for uploads that need
     their lines.
@@ -44,7 +44,12 @@ def gate(export_files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return export_files.select(
         "command_id", "tenant_id", "site_name", "ts", "actor_id", "file_name",
         "override_location", size.cast("bigint").alias("size_bytes"),
-        reason.alias("gate_reason"), header.alias("header")).dropDuplicates(["command_id"])
+        reason.alias("gate_reason"), header.alias("header"), *more)
+
+
+def gate(export_files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """:func:`gated_headers` with one row per command."""
+    return gated_headers(export_files, policy).dropDuplicates(["command_id"])
 
 
 def gate_report(gated: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def upload_metadata(gated: DataFrame) -> DataFrame:
                 F.col("override_location").alias("is_override"))
 
 
-def _steps(value: Column, policy: Policy) -> Column:
+def location_steps(value: Column, policy: Policy) -> Column:
     """A coordinate rounded to the guard's precision, as an exact integer."""
     scale = 10 ** policy.location_decimals
     return F.round(F.round(value, policy.location_decimals) * scale).cast("bigint")
@@ -103,8 +108,8 @@ def _at_anchor(policy: Policy) -> Column:
     return ((F.col("region") == F.col("anchor.region"))
             & (F.col("site_type") == F.col("anchor.site_type"))
             & (F.col("site_label") == F.col("anchor.site_label"))
-            & (F.abs(_steps(F.col("x"), policy) - _steps(F.col("anchor.x"), policy)) <= tol)
-            & (F.abs(_steps(F.col("y"), policy) - _steps(F.col("anchor.y"), policy)) <= tol))
+            & (F.abs(location_steps(F.col("x"), policy) - location_steps(F.col("anchor.x"), policy)) <= tol)
+            & (F.abs(location_steps(F.col("y"), policy) - location_steps(F.col("anchor.y"), policy)) <= tol))
 
 
 def upload_guard(metadata: DataFrame, site_log: DataFrame,
@@ -141,8 +146,8 @@ def site_location_moves(metadata: DataFrame, site_log: DataFrame,
     """
     moved = _anchored(metadata, site_log, None, include_current=False) \
         .where(F.col("anchor").isNotNull() & ~_at_anchor(policy))
-    dx = _steps(F.col("x"), policy) - _steps(F.col("anchor.x"), policy)
-    dy = _steps(F.col("y"), policy) - _steps(F.col("anchor.y"), policy)
+    dx = location_steps(F.col("x"), policy) - location_steps(F.col("anchor.x"), policy)
+    dy = location_steps(F.col("y"), policy) - location_steps(F.col("anchor.y"), policy)
     return moved.select(
         "command_id", *SITE_KEYS,
         F.when(F.col("is_override"), "relocated").otherwise("rejected").alias("kind"),
@@ -307,6 +312,19 @@ def export_quarantine(verdicts: DataFrame) -> DataFrame:
         "header", "size_bytes")
 
 
+def site_intake_report(verdicts: DataFrame, current: DataFrame, stock: DataFrame) -> DataFrame:
+    """What became of each site's files, and which of them its stock comes from."""
+    accepted = F.col("verdict") == "accepted"
+    files = verdicts.groupBy(*SITE_KEYS).agg(
+        F.count("*").alias("files"), F.count(F.when(accepted, 1)).alias("accepted"),
+        F.count(F.when(~accepted, 1)).alias("rejected"),
+        F.count(F.when(accepted & F.col("override_location"), 1)).alias("overrides"))
+    held = stock.groupBy(*SITE_KEYS).agg(F.count("*").alias("items"))
+    return files.join(current.select(*SITE_KEYS, F.col("command_id").alias("current_id")), SITE_KEYS, "left").join(
+        held, SITE_KEYS, "left").select(*SITE_KEYS, "files", "accepted", "rejected", "overrides", "current_id",
+                                        F.coalesce("items", F.lit(0)).alias("items"))
+
+
 def _age_parts(exported_at: Column, as_of: str) -> tuple[Column, Column, Column, Column]:
     now = utc(as_of)
     s = F.floor((F.unix_micros(now) - F.unix_micros(exported_at)) / F.lit(1_000_000.0)).cast("bigint")

@@ -7,7 +7,7 @@ removes it. Sheets are CSV text with an ``Item,Amount`` header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyplan.functions.text import INTEGER, csv_pair, explode_lines, is_blank
@@ -27,15 +27,13 @@ def place_probes(order_log: DataFrame) -> DataFrame:
 def accepted_places(order_log: DataFrame, site_log: DataFrame,
                     liveness: DataFrame | None = None) -> DataFrame:
     """Place commands whose linked sites were all live at the command.
-    ``liveness`` may carry precomputed :func:`live_at` results."""
+    A null among the names is no link. ``liveness`` may carry precomputed
+    :func:`live_at` results."""
     places = order_log.where(F.col("op") == "place")
-    links = places.select("tenant_id", "command_id",
-                          F.explode(F.array_distinct("linked_sites")).alias("site_name"))
     if liveness is None:
         liveness = live_at(place_probes(order_log), site_log)
-    dead = links.join(liveness, [*SITE_KEYS, "command_id"], "left") \
-        .where(F.col("site_name").isNull() | ~F.coalesce(F.col("live"), F.lit(False))) \
-        .select("command_id").distinct()
+    dead = place_probes(order_log).join(liveness, [*SITE_KEYS, "command_id"], "left") \
+        .where(~F.coalesce(F.col("live"), F.lit(False))).select("command_id").distinct()
     return places.join(dead, "command_id", "left_anti")
 
 
@@ -98,15 +96,40 @@ def rejected_order_lines(accepted: DataFrame, parsed: DataFrame | None = None) -
         .select("command_id", "line_no", "tenant_id", "order_name", "line", "reason")
 
 
-def unknown_order_items(accepted: DataFrame, valid_names: DataFrame,
-                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def unknown_order_items(accepted: DataFrame, valid_names: DataFrame, policy: Policy = DEFAULT_POLICY,
+                        parsed: DataFrame | None = None) -> DataFrame:
     """Unrecognized names on well-formed, positive lines of every accepted
     placement, reported as written."""
-    lines = sheet_lines(accepted).where(F.col("reason").isNull() & (F.col("amount") > 0))
+    parsed = sheet_lines(accepted) if parsed is None else parsed
+    lines = parsed.where(F.col("reason").isNull() & (F.col("amount") > 0))
     return _with_known(lines, valid_names, policy).where(~F.col("known")) \
         .select("command_id", "tenant_id", "order_name", "item").distinct()
 
 
+def placement_report(places: DataFrame, accepted: DataFrame, state: DataFrame, parsed: DataFrame,
+                     valid_names: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One verdict for every place command, with what its sheet holds if it was accepted.
+
+    ``parsed`` holds :func:`sheet_lines` of the accepted ones. ``is_live`` tells
+    whether an order stands on the command after the whole log."""
+    usable = F.col("reason").isNull()
+    lines = _with_known(parsed, valid_names, policy).groupBy("command_id").agg(
+        F.count_distinct(F.when(usable & (F.col("amount") != 0) & F.col("known"), F.col("item"))).alias("lines"),
+        F.count("reason").alias("bad_lines"),
+        F.count_distinct(F.when(usable & (F.col("amount") > 0) & ~F.col("known"), F.col("item"))).alias("unknown_items"))
+    standing = state.select(F.col("placed_id").alias("command_id"), F.lit(True).alias("is_live"))
+    taken = accepted.select("command_id", F.lit(True).alias("taken"))
+
+    def if_taken(name: str) -> Column:
+        return F.when(F.col("taken"), F.coalesce(name, F.lit(0))).cast("bigint").alias(name)
+
+    return places.join(taken, "command_id", "left").join(lines, "command_id", "left").join(
+        standing, "command_id", "left").select(
+        "command_id", *ORDER_KEYS, F.when(F.col("taken"), "accepted").otherwise("unknown_site").alias("verdict"),
+        if_taken("lines"), if_taken("bad_lines"), if_taken("unknown_items"),
+        F.coalesce("is_live", F.lit(False)).alias("is_live"))
+
+
 def live_order_links(accepted: DataFrame, state: DataFrame, deletes: DataFrame) -> DataFrame:
     """The distinct linked sites of each live order, minus sites deleted
     (while live) after the order was placed. ``deletes`` holds the applied

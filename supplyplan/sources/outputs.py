@@ -3,25 +3,48 @@
 Each run writes into its own fresh folder under the output root (the session
 setting ``supplyplan.output_dir``, else ``<checkpoint folder>/tables``), so a
 rerun after a stop writes the same tables again next to the old ones and no
-earlier output is ever overwritten or removed.
+earlier output is ever overwritten or removed. Jobs whose tables belong together
+name them in a manifest, written last: readers that start from ``latest_run`` see
+all tables of a run or none.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyplan.session import checkpoint_dir
+from supplyplan.session import checkpoint_dir, matching_paths, write_new_file
+
+MANIFEST = "manifest.json"
+
+
+def _root(spark: SparkSession) -> str:
+    root = spark.conf.get("supplyplan.output_dir", None) or f"{checkpoint_dir(spark).rstrip('/')}/tables"
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    root = spark.conf.get("supplyplan.output_dir", None) or \
-        f"{checkpoint_dir(spark).rstrip('/')}/tables"
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{root.rstrip('/')}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_together(spark: SparkSession, folder: str, tables: dict[str, DataFrame],
+                     by_tenant: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Write several tables of a run, those in ``by_tenant`` partitioned, and then the manifest that names them."""
+    written = {name: publish(df, folder, name, ("tenant_id",) if name in by_tenant else ())
+               for name, df in tables.items()}
+    write_new_file(spark, f"{folder}/{MANIFEST}", json.dumps(sorted(tables)))
+    return written
+
+
+def latest_run(spark: SparkSession, job: str) -> str | None:
+    """The folder of the job's newest run whose tables are all there."""
+    done = max(matching_paths(spark, f"{_root(spark)}/{job}/*/{MANIFEST}"), default=None)
+    return done and done.rpartition("/")[0]
 
 
 def publish(df: DataFrame, folder: str, name: str,

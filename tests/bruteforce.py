@@ -123,7 +123,7 @@ class Model:
             else:
                 key = (r["tenant_id"], r["order_name"])
                 if r["op"] == "place":
-                    names = list(dict.fromkeys(r["linked_sites"] or []))
+                    names = [n for n in dict.fromkeys(r["linked_sites"] or []) if n is not None]
                     if all((r["tenant_id"], n) in live for n in names):
                         self.accepted_places.append(r)
                         if key not in orders:

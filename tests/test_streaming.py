@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from conftest import rows
 from supplyplan.operators import reminders, sites
 from supplyplan.schemas import SOURCE_SCHEMAS
-from supplyplan.streaming import expiry, tables
+from supplyplan.sources.growing import FANOUT, GrowingTables
+from supplyplan.streaming import expiry, intake, tables
 
 T0 = dt.datetime(2026, 3, 1)
 AS_OF = "2026-03-06 00:00:00"
@@ -106,3 +107,50 @@ def test_live_sites_stream_restart(spark):
     assert rows(got, "site_name") == {("a",), ("b",), ("c",), ("d",)}
     # Added at hour 30 without a lifetime: the default is 50 hours.
     assert got.where(F.col("site_name") == "c").first().expires_at == _h(80)
+
+
+def test_export_intake_keeps_each_sites_state(spark):
+    root = tempfile.mkdtemp(prefix="stream-intake-")
+    names = spark.createDataFrame([("Bandage",), ("Plate",)], "item string")
+
+    def export(c, site, x, amount, override=False, region="North"):
+        text = f"{region} - T - Depot - L - X: {x} Y: 0.5,2026.03.01-10.00.00\nBandage,{amount}\nGhost,1\n"
+        return (c, 1, site, _h(c), 9, "f.csv", override, text.encode())
+
+    # Each step holds site commands and exports in the order of their ids; some are delivered twice.
+    steps = [([_add(1, "a", 0), _add(2, "b", 0)], [export(3, "a", 0.5, 10), export(4, "a", 0.6, 11), export(5, "zz", 0.5, 1)]),
+             ([_cmd(8, "b", "delete", 3, 9)], [export(6, "b", 0.1, 20), export(3, "a", 0.5, 10), export(9, "b", 0.1, 21)]),
+             ([_add(10, "b", 5), _add(2, "b", 0)], [export(11, "b", 0.9, 22), export(12, "a", 0.501, 12), export(12, "a", 0.501, 12),
+                                                  export(13, "a", 0.7, 13, True), export(14, "a", 0.5, 14), export(15, "a", 0.7, 15, region="A-B")]),
+             ([_add(16, "a", 6)], [])]
+    taken_in = intake.ExportIntake(spark, f"{root}/tables", names)
+    stock = []
+    for commands, uploads in steps:
+        _write(spark, commands, SOURCE_SCHEMAS["site_log"], f"{root}/site_log")
+        _write(spark, uploads, SOURCE_SCHEMAS["export_files"], f"{root}/export_files")
+        intake.run_export_intake(spark, f"{root}/site_log", f"{root}/export_files", taken_in, f"{root}/ckpt")
+        stock.append(rows(taken_in.current_stock(), "site_name", "amount", "command_id"))
+    assert stock == [{("a", 10, 3)}, {("a", 10, 3)}, {("a", 13, 13), ("b", 22, 11)}, {("b", 22, 11)}]
+    verdicts = taken_in.tables.read("verdicts")
+    assert sorted((r.command_id, r.verdict) for r in verdicts.collect()) == [
+        (3, "accepted"), (4, "guard_mismatch"), (5, "unknown_site"), (6, "accepted"), (9, "unknown_site"), (11, "accepted"),
+        (12, "accepted"), (13, "accepted"), (14, "guard_mismatch"), (15, "bad_header")]
+    assert taken_in.tables.read("rejects").count() == 5
+
+
+def test_growing_tables_open_few_runs_and_take_each_batch_once(spark):
+    root = tempfile.mkdtemp(prefix="growing-")
+
+    def summed(df):
+        return df.groupBy("key").agg(F.sum("n").alias("n"))
+
+    for batch in range(2 * FANOUT + 1):
+        rows_ = spark.range(3).selectExpr("id as key", f"cast({batch} as long) as n")
+        assert GrowingTables(spark, root, {"sums": summed}).add({"sums": rows_, "log": rows_}, batch)
+        assert not GrowingTables(spark, root, {"sums": summed}).add({"sums": rows_, "log": rows_}, batch)
+    tables_ = GrowingTables(spark, root, {"sums": summed})
+    assert len(tables_.version()["tables"]["sums"]) == 3
+    assert tables_.read("log").count() == 3 * (2 * FANOUT + 1)
+    total = sum(range(2 * FANOUT + 1))
+    assert rows(summed(tables_.read("sums"))) == {(k, total) for k in range(3)}
+    assert tables_.read("nothing") is None
