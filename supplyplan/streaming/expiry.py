@@ -36,7 +36,7 @@ _SITE_STATE = T.StructType([T.StructField(n, t) for n, t in [
     ("last_cmd", T.LongType()), ("live", T.BooleanType()), ("ttl", T.LongType()),
     ("warn", T.LongType()), ("urgent", T.LongType()), ("cycle_id", T.LongType()),
     ("start_us", T.LongType()), ("expires_us", T.LongType()), ("warned", T.BooleanType()),
-    ("urgented", T.BooleanType())]])
+    ("urgented", T.BooleanType()), ("last_us", T.LongType())]])
 
 # What the per-key functions emit: times as UTC epoch microseconds, turned
 # into timestamps by Spark, so pandas never sees session-local wall time.
@@ -98,11 +98,11 @@ class _Cycle:
 
     def __init__(self, row):
         (self.last_cmd, self.live, self.ttl, self.warn, self.urgent, self.cycle_id, self.start_us,
-         self.expires_us, self.warned, self.urgented) = row
+         self.expires_us, self.warned, self.urgented, self.last_us) = row
 
     def row(self):
         return (self.last_cmd, self.live, self.ttl, self.warn, self.urgent, self.cycle_id,
-                self.start_us, self.expires_us, self.warned, self.urgented)
+                self.start_us, self.expires_us, self.warned, self.urgented, self.last_us)
 
     def thresholds(self) -> tuple[int | None, int | None]:
         if self.cycle_id is None or self.expires_us is None:
@@ -132,17 +132,23 @@ class _Cycle:
         return None
 
 
+def _site_commands(rows: pd.DataFrame, forgotten_before: int | None) -> pd.DataFrame:
+    """The commands of one part of a batch, without those that repeat a forgotten site's past."""
+    rows = rows[rows["op"] != HEARTBEAT]
+    return rows if forgotten_before is None else rows[rows["ts_us_utc"] >= forgotten_before]
+
+
 def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     tenant_id, site_name = key
     if tenant_id is None or site_name is None:
         return
     out: list = []
-    empty = (None, False, None, None, None, None, None, None, False, False)
-    c = _Cycle(state.get if state.exists else empty)
+    empty = (None, False, None, None, None, None, None, None, False, False, 0)
+    known = state.exists
+    c = _Cycle(state.get if known else empty)
     watermark_us = state.getCurrentWatermarkMs() * 1000
     if not state.hasTimedOut:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["op"] != HEARTBEAT]
+        rows = pd.concat([_site_commands(rows, None if known else watermark_us) for rows in batches], ignore_index=True)
         rows = rows.assign(_order=rows["command_id"].map(_id)).sort_values("_order")
         for r in rows.itertuples(index=False):
             cmd = _id(r.command_id)
@@ -150,6 +156,7 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
                 continue
             c.last_cmd = cmd
             ts_us = int(r.ts_us_utc)
+            c.last_us = max(c.last_us, ts_us)
             if r.op == "add" or (c.live and r.op in ("refresh", "delete")):
                 if c.cycle_id is not None:
                     c.fire_until(ts_us, out, key)
@@ -172,8 +179,15 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
                 c.warned = c.urgented = False
     if c.cycle_id is not None and watermark_us > 0:
         c.fire_until(watermark_us, out, key)
-    state.update(c.row())
-    deadline = c.next_deadline() if c.cycle_id is not None else None
+    if c.live or watermark_us <= c.last_us:
+        state.update(c.row())
+    elif known:
+        state.remove()
+    if c.live:
+        deadline = c.next_deadline()
+    else:
+        # The site is forgotten once no command of its past can come for the first time.
+        deadline = c.last_us if watermark_us <= c.last_us else None
     if deadline is not None:
         state.setTimeoutTimestamp(max(deadline // 1000, state.getCurrentWatermarkMs() + 1))
     if out:
@@ -200,30 +214,33 @@ def _reminder_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     (reminder_id,) = key
     if reminder_id is None:
         return
-    out: list = []
     watermark_us = state.getCurrentWatermarkMs() * 1000
     current = state.get if state.exists else None
     if not state.hasTimedOut and current is None:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["op"] != HEARTBEAT]
-        if len(rows):
-            r = rows.iloc[0]
-            set_us = int(r["set_us_utc"])
-            due = set_us + (int(r["hours"]) * 3600 + int(r["minutes"]) * 60) * 1_000_000
-            current = (_id(r["user_id"]), r["name"], due, set_us, False)
+        for rows in batches:
+            rows = rows[rows["op"] != HEARTBEAT]
+            if current is None and len(rows):
+                r = rows.iloc[0]
+                set_us = int(r["set_us_utc"])
+                due = set_us + (int(r["hours"]) * 3600 + int(r["minutes"]) * 60) * 1_000_000
+                current = (_id(r["user_id"]), r["name"], due, set_us, False)
+        # A heartbeat has promised that nothing set before it is still to come for
+        # the first time, so this is a repeat of a reminder already forgotten.
+        if current is not None and current[3] < watermark_us:
+            return
     if current is None:
         return
     user_id, name, due, set_us, fired = current
     if not fired and watermark_us >= due:
-        out.append((reminder_id, user_id, name, due))
+        yield _frame([(reminder_id, user_id, name, due)], _REMINDER_ROWS)
         fired = True
-    # A fired reminder is remembered, so that a repeated delivery does not fire it again.
+    if fired and watermark_us > set_us:
+        state.remove()
+        return
+    # A timeout comes only after the watermark has passed its time.
     state.update((user_id, name, due, set_us, fired))
-    if not fired:
-        # A timeout comes only after the watermark has passed its time.
-        state.setTimeoutTimestamp(max(due // 1000 - 1, state.getCurrentWatermarkMs()))
-    if out:
-        yield _frame(out, _REMINDER_ROWS)
+    wake = set_us // 1000 if fired else due // 1000 - 1
+    state.setTimeoutTimestamp(max(wake, state.getCurrentWatermarkMs()))
 
 
 def reminder_alerts(timers: DataFrame) -> DataFrame:

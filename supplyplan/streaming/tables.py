@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from supplyplan.operators.sites import SITE_KEYS, live_sites
 from supplyplan.schemas import SOURCE_SCHEMAS
 from supplyplan.session import path_exists
+from supplyplan.sources.growing import GrowingTables
 
 
 # Live sites --------------------------------------------------------------
@@ -44,17 +45,19 @@ def site_partial_state(commands: DataFrame) -> DataFrame:
         F.max(F.when(op == "refresh", F.struct("command_id", "ts"))).alias("r"))
 
 
+def _merged_state(state: DataFrame) -> DataFrame:
+    return state.groupBy(*SITE_KEYS).agg(F.max("a").alias("a"), F.max("d").alias("d"), F.max("r").alias("r"))
+
+
 def append_site_state(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Merge one batch of site commands into the stored site state."""
-    site_partial_state(batch.where(F.col("op") != "heartbeat")) \
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-        .write.mode("append").partitionBy("batch_id").parquet(state_dir)
+    GrowingTables(batch.sparkSession, state_dir, {"sites": _merged_state}).add(
+        {"sites": site_partial_state(batch.where(F.col("op") != "heartbeat"))}, batch_id)
 
 
 def live_sites_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The live sites table implied by the stored site state."""
-    merged = spark.read.parquet(state_dir).groupBy(*SITE_KEYS).agg(
-        F.max("a").alias("a"), F.max("d").alias("d"), F.max("r").alias("r"))
+    merged = _merged_state(GrowingTables(spark, state_dir).read("sites"))
     # Re-expand the merged maxima into at most three commands per site and
     # apply the batch rules to them.
     commands = merged.select(*SITE_KEYS, F.inline(F.array(

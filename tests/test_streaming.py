@@ -86,6 +86,38 @@ def test_reminder_stream_fires_each_once(spark):
     want = reminders.due_reminders(spark.createDataFrame(timers, schema).drop("op"), AS_OF)
     assert got.count() == 2
     assert rows(got) == rows(want)
+    # Delivered once more, long after they fired; only the reminder still to come is remembered.
+    _write(spark, timers[:2], schema, f"{root}/in")
+    expiry.run_to_table(stream(), f"{root}/out", f"{root}/ckpt")
+    assert spark.read.schema(expiry.REMINDER_SCHEMA).parquet(f"{root}/out").count() == 2
+    assert _kept_keys(spark, f"{root}/ckpt") == {(3,)}
+
+
+def _kept_keys(spark, checkpoint):
+    return rows(spark.read.format("statestore").load(checkpoint).select("key.*"))
+
+
+def test_deleted_sites_are_forgotten_and_stay_deleted(spark):
+    root = tempfile.mkdtemp(prefix="stream-deleted-")
+    schema = SOURCE_SCHEMAS["site_log"]
+    log = [_add(1, "a", 0), _add(2, "b", 1), _cmd(3, "a", "delete", 20, 9), _cmd(4, "zz", "refresh", 21, 9)]
+
+    def run(rows_, heartbeat=None):
+        _write(spark, rows_, schema, f"{root}/in")
+        if heartbeat:
+            expiry.heartbeat_rows(spark, heartbeat, schema, "ts").write.mode("append").parquet(f"{root}/in")
+        expiry.run_to_table(expiry.expiry_alerts(expiry.site_command_stream(spark, f"{root}/in")), f"{root}/out", f"{root}/ckpt")
+
+    run(log, "2026-03-03 00:00:00")
+    assert _kept_keys(spark, f"{root}/ckpt") == {(1, "b")}
+    # The first command comes again; then the site is added anew.
+    run(log[:1])
+    log.append(_add(5, "a", 60))
+    run(log[4:], AS_OF)
+    got = spark.read.schema(expiry.ALERT_SCHEMA).parquet(f"{root}/out")
+    want = sites.alert_history(spark.createDataFrame(log, schema), AS_OF)
+    assert got.count() == want.count()
+    assert rows(got) == rows(want)
 
 
 def test_live_sites_stream_restart(spark):
