@@ -48,21 +48,35 @@ def order_state(order_log: DataFrame, accepted: DataFrame) -> DataFrame:
                                           F.min("command_id").alias("created_id"))
 
 
+def _read_line(line: Column) -> Column:
+    """One sheet line as item, amount and what is wrong with it."""
+    pair = csv_pair(line)
+    amount = pair["amount"].try_cast("bigint")
+    integer = pair["ok"] & F.coalesce(pair["amount"].rlike(INTEGER), F.lit(False)) & amount.isNotNull()
+    reason = (F.when(pair["ok"] & (pair["item"] == ""), "empty_item")
+              .when(~integer, "bad_amount")
+              .when(amount < 0, "negative"))
+    return F.struct(pair["item"].alias("item"), amount.alias("amount"), reason.alias("reason"))
+
+
 def sheet_lines(places: DataFrame) -> DataFrame:
     """Non-blank sheet lines after the header, with a quarantine ``reason``:
     ``empty_item``, ``bad_amount`` (not an integer, or a line that is not
     well-formed CSV and so has no readable amount) or ``negative``."""
     lines = explode_lines(places, "sheet", ["command_id", *ORDER_KEYS]) \
         .where((F.col("line_no") >= 2) & ~is_blank(F.col("line")))
-    pair = csv_pair(F.col("line"))
-    amount = pair["amount"].try_cast("bigint")
-    integer = pair["ok"] & F.coalesce(pair["amount"].rlike(INTEGER), F.lit(False)) & amount.isNotNull()
-    reason = (F.when(pair["ok"] & (pair["item"] == ""), "empty_item")
-              .when(~integer, "bad_amount")
-              .when(amount < 0, "negative"))
+    read = _read_line(F.col("line"))
     return lines.select("command_id", *ORDER_KEYS, F.col("line_no").cast("int").alias("line_no"),
-                        "line", pair["item"].alias("item"), amount.alias("amount"),
-                        reason.alias("reason"))
+                        "line", read["item"].alias("item"), read["amount"].alias("amount"),
+                        read["reason"].alias("reason"))
+
+
+def asked_items(sheet: Column) -> Column:
+    """The different item names that a sheet asks for, known or not, without a row for each line."""
+    lines = F.transform(F.slice(F.split(sheet, "\n"), 2, 1 << 30), lambda line: F.regexp_replace(line, "\r", ""))
+    read = F.transform(F.filter(lines, lambda line: ~is_blank(line)), _read_line)
+    asked = F.filter(read, lambda line: line["reason"].isNull() & (line["amount"] != 0))
+    return F.array_distinct(F.transform(asked, lambda line: line["item"]))
 
 
 def _with_known(lines: DataFrame, valid_names: DataFrame, policy: Policy) -> DataFrame:

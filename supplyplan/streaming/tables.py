@@ -1,22 +1,9 @@
-"""Stream-maintained tables: live sites, request counts and export intake.
-
-Each micro-batch only appends. A replayed batch (after a restart from the
-checkpoint) appends rows equal to what it appended before, and every reader
-below is insensitive to such repeats, so a batch is applied exactly once in
-effect and no file is ever rewritten or removed.
-
-* Live sites keep one partial state row per site and batch (latest add,
-  latest delete, latest refresh). Merging partial states takes maxima, which
-  is order-independent, so a batch holding a later command than one still to
-  come is simply completed when that command arrives.
-* Request counts and export intake append the raw commands to a log
-  partitioned by tenant, then recompute the scopes the batch touched from
-  their whole log and append that version of their result. A scope is the
-  smallest unit whose result depends only on its own commands: a site for
-  export intake (liveness and anchors are per site), a tenant for request
-  counts (orders link several sites). Readers keep, per scope, the newest
-  version; a scope whose result became empty gets a marker row, so rows that
-  fall to nothing disappear.
+"""The live sites table, maintained by a stream.
+
+A batch adds one partial state row for each site that it names: the latest add, delete
+and refresh. Merging partial states takes maxima, which do not depend on order, so a
+batch that holds a later command than one still to come is completed when that
+command arrives.
 """
 
 from __future__ import annotations
@@ -27,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyplan.operators.sites import SITE_KEYS, live_sites
-from supplyplan.schemas import SOURCE_SCHEMAS
-from supplyplan.session import path_exists
 from supplyplan.sources.growing import GrowingTables
 
 
@@ -78,92 +63,6 @@ def live_sites_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return live_sites(commands.where(F.col("command_id").isNotNull()))
 
 
-# Tenant-scoped recompute -------------------------------------------------
-
-MARKER = "_tenant_version"
-
-
-class ScopedRecompute:
-    """``foreachBatch`` handler: log the batch's commands by tenant, recompute
-    the touched scopes and append their new result version.
-
-    ``logs`` maps a ``source`` value of the batch rows to the log name (a
-    source table name, e.g. ``site_log``); ``compute`` receives those logs
-    restricted to the touched scopes and returns ``{output name: frame}``,
-    each frame with the ``scope`` columns (``tenant_id`` by default).
-    """
-
-    def __init__(self, root: str, logs: dict[str, str],
-                 compute: Callable[[SparkSession, dict[str, DataFrame]], dict[str, DataFrame]],
-                 scope: tuple[str, ...] = ("tenant_id",)):
-        self.root = root.rstrip("/")
-        self.logs = logs
-        self.compute = compute
-        self.scope = list(scope)
-
-    def log_dir(self, name: str) -> str:
-        return f"{self.root}/log/{name}"
-
-    def out_dir(self, name: str) -> str:
-        return f"{self.root}/out/{name}"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        known = F.lit(True)
-        for c in self.scope:
-            known = known & F.col(c).isNotNull()
-        touched = batch.where(known).select(*self.scope).distinct()
-        if touched.isEmpty():
-            batch.unpersist()
-            return
-        for source, name in self.logs.items():
-            cols = [f.name for f in SOURCE_SCHEMAS[name].fields]
-            batch.where(F.col("source") == source).select(*cols) \
-                .write.mode("append").partitionBy("tenant_id").parquet(self.log_dir(name))
-        logs = {}
-        for name in self.logs.values():
-            schema = SOURCE_SCHEMAS[name]
-            if path_exists(spark, self.log_dir(name)):
-                log = spark.read.schema(schema).parquet(self.log_dir(name))
-                logs[name] = log.join(touched, self.scope, "left_semi").select(
-                    *[f.name for f in schema.fields])
-            else:
-                logs[name] = spark.createDataFrame([], schema)
-        for out_name, result in self.compute(spark, logs).items():
-            marker = touched.select(*self.scope, F.lit(True).alias(MARKER))
-            versioned = result.withColumn(MARKER, F.lit(False)).unionByName(
-                marker, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            versioned.write.mode("append").partitionBy("batch_id").parquet(self.out_dir(out_name))
-        batch.unpersist()
-
-
-def latest_version(spark: SparkSession, out_dir: str,
-                   scope: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
-    """Per scope, the rows of its newest result version."""
-    rows = spark.read.parquet(out_dir)
-    newest = rows.where(F.col(MARKER)).groupBy(*scope).agg(F.max("batch_id").alias("_newest"))
-    # A replayed batch appends an identical copy of its version: keep one.
-    return rows.join(newest, list(scope)).where(
-        (F.col("batch_id") == F.col("_newest")) & ~F.col(MARKER)) \
-        .drop("_newest", MARKER, "batch_id").distinct()
-
-
-def command_stream(spark: SparkSession, sources: dict[str, tuple[str, str]],
-                   files_per_batch: int = 1) -> DataFrame:
-    """Union of several command logs read as file streams with declared
-    schemas; ``sources`` maps a source label to (table name, folder)."""
-    streams = []
-    for label, (name, folder) in sources.items():
-        s = spark.readStream.schema(SOURCE_SCHEMAS[name]) \
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-        streams.append(s.withColumn("source", F.lit(label)))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s, allowMissingColumns=True)
-    return out
-
-
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                 checkpoint: str) -> None:
     """Run ``handler`` on every micro-batch of everything available."""
@@ -171,31 +70,3 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
-
-
-SITE_SCOPE = ("tenant_id", "site_name")
-
-
-def request_count_outputs(tables_dir: str):
-    """``compute`` for :class:`ScopedRecompute` (tenant scope): request counts
-    of the touched tenants from their site and order logs (catalog from
-    ``tables_dir``)."""
-    def compute(spark: SparkSession, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        from supplyplan.workspace import Workspace
-        ws = Workspace(spark, tables_dir, overrides=logs)
-        return {"request_counts": ws.request_counts}
-    return compute
-
-
-def export_intake_outputs(tables_dir: str):
-    """``compute`` for :class:`ScopedRecompute` (site scope,
-    :data:`SITE_SCOPE`): current stock, verdicts and rejects of the touched
-    sites from their site log and exports."""
-    def compute(spark: SparkSession, logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        from supplyplan.operators import exports
-        from supplyplan.workspace import Workspace
-        ws = Workspace(spark, tables_dir, overrides=logs)
-        verdicts = ws.verdicts.select("command_id", "tenant_id", "site_name", "verdict")
-        return {"current_stock": ws.stock, "verdicts": verdicts,
-                "rejects": exports.export_quarantine(ws.verdicts)}
-    return compute

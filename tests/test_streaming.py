@@ -13,7 +13,7 @@ from conftest import rows
 from supplyplan.operators import reminders, sites
 from supplyplan.schemas import SOURCE_SCHEMAS
 from supplyplan.sources.growing import FANOUT, GrowingTables
-from supplyplan.streaming import expiry, intake, tables
+from supplyplan.streaming import expiry, intake, requests, tables
 
 T0 = dt.datetime(2026, 3, 1)
 AS_OF = "2026-03-06 00:00:00"
@@ -186,3 +186,29 @@ def test_growing_tables_open_few_runs_and_take_each_batch_once(spark):
     total = sum(range(2 * FANOUT + 1))
     assert rows(summed(tables_.read("sums"))) == {(k, total) for k in range(3)}
     assert tables_.read("nothing") is None
+
+
+def test_request_counts_follow_every_command(spark):
+    root = tempfile.mkdtemp(prefix="stream-requests-")
+    names = spark.createDataFrame([("Bandage",), ("Plate",)], "item string")
+
+    def place(c, name, links, *items):
+        sheet = "Item,Amount\r\n" + "\r\n".join(f"{item},2" for item in items) + "\nPlate,0\nPlate,-1\n"
+        return (c, 1, name, "place", _h(c), 9, links, "x.csv", sheet)
+
+    again = place(4, "one", ["a", "b", None, "a"], "Bandage", "Bandage", "Ghost")
+    steps = [([_add(1, "a", 0), _add(2, "b", 0)],
+              [again, place(5, "two", ["a"], "Plate"), place(6, "lost", ["a", "zz"], "Plate")]),
+             ([_cmd(8, "b", "delete", 1, 9)], [place(7, "two", ["b"], "Plate", "Bandage"), again]),
+             # Added again, the site has its name back but not its links.
+             ([_add(9, "b", 2), _add(10, "a", 2)], [place(11, "new", ["b"], "Plate"), again]),
+             ([], [(12, 1, "one", "delete", _h(12), 9, None, None, None), (13, 1, "none", "delete", _h(12), 9, None, None, None)])]
+    counts = requests.RequestCounts(spark, f"{root}/tables", names)
+    seen = []
+    for commands, orders in steps:
+        _write(spark, commands, SOURCE_SCHEMAS["site_log"], f"{root}/site_log")
+        _write(spark, orders, SOURCE_SCHEMAS["order_log"], f"{root}/order_log")
+        requests.run_request_counts(spark, f"{root}/site_log", f"{root}/order_log", counts)
+        seen.append(rows(counts.current(), "site_name", "item", "requests"))
+    assert seen == [{("a", "Bandage", 1), ("b", "Bandage", 1), ("a", "Plate", 1)}, {("a", "Bandage", 1)},
+                    {("a", "Bandage", 1), ("b", "Plate", 1)}, {("b", "Plate", 1)}]
