@@ -35,6 +35,12 @@ def utc_seconds_text(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.concat_ws(" ", utc_day(ts).cast("string"), clock))
 
 
+def utc_string(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` in UTC, which :func:`utc_text` reads back exactly."""
+    micros = F.format_string("%06d", F.pmod(F.unix_micros(ts), F.lit(1_000_000)))
+    return F.when(ts.isNotNull(), F.concat_ws(".", utc_seconds_text(ts), micros))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))

@@ -18,7 +18,7 @@ from supplyplan.operators.reminders import due_reminders as _due_reminders
 from supplyplan.operators.reminders import load_reminders, save_reminders
 from supplyplan.plans import expansion, joint, reports
 from supplyplan.session import cut_lineage
-from supplyplan.sources import files, outputs, state
+from supplyplan.sources import documents, files, outputs, state
 from supplyplan.workspace import Workspace
 
 # Catalog ---------------------------------------------------------------
@@ -550,11 +550,11 @@ def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_site_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved site records rewritten to the current version, after a
-    timestamped copy of the documents is kept."""
+    """Saved site records rewritten to the current version, after a snapshot of
+    the documents is kept."""
     ws = Workspace(spark, tables_dir)
     docs = ws.tables.state_docs
-    state.snapshot_state({"state_docs": docs}, f"{state.state_root(spark)}/snapshots")
+    state.snapshot_state({"state_docs": docs}, f"{state.state_root(spark)}/current")
     return state.conform_site_records(docs, ws.policy)
 
 
@@ -598,20 +598,26 @@ def resave_state(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 
 def snapshot_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a timestamped copy of every state table and the saved documents;
-    returns row counts per table and snapshot."""
-    ws = Workspace(spark, tables_dir)
-    tables = {**_state_tables(ws), "state_docs": ws.tables.state_docs}
-    folder = f"{state.state_root(spark)}/snapshots"
-    state.snapshot_state(tables, folder)
-    parts = [spark.read.parquet(f"{folder}/{name}").groupBy("snapshot_ts")
-             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"),
-                                                           "snapshot_ts", "rows")
-             for name in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Keep every state table and the saved documents as they are now; returns how
+    many rows each table has in each snapshot and save so far."""
+    ws = Workspace(spark, tables_dir)
+    root = f"{state.state_root(spark)}/current"
+    state.snapshot_state({**_state_tables(ws), "state_docs": ws.tables.state_docs}, root)
+    return reduce(DataFrame.unionByName, [
+        state.save_manifest(spark, root, save).groupBy("table").agg(F.sum("rows").alias("rows"))
+        .select("table", F.lit(save).alias("snapshot"), "rows") for save in state.saves(spark, root)])
+
+
+def save_state_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save all sites, stock and orders as JSON documents, and return the records read back from them."""
+    ws = Workspace(spark, tables_dir)
+    docs = documents.state_documents(
+        ws.sites, exports.locate_sites(ws.current_uploads, ws.tables.map_regions), ws.ages, ws.alerts,
+        orders.stock_with_requests(ws.stock, ws.request_counts), ws.order_state, ws.order_lines, ws.links)
+    folder = outputs.run_folder(spark, "save_state_documents")
+    saved = docs.select(F.xxhash64("tenant_id", "doc_name").alias("doc_id"), "tenant_id", "doc_name",
+                        utc(ws.as_of).alias("saved_at"), "body")
+    return documents.load_documents(outputs.publish_together(spark, folder, {"state_docs": saved})["state_docs"])
 
 
 def order_plan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
