@@ -169,15 +169,31 @@ def restore_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_reminders(spark, path, ws.as_of)
 
 
+def _site_names(ws: Workspace) -> DataFrame:
+    """Live sites with the command since which each name has stayed live."""
+    return search.site_creation(ws.site_log).join(
+        ws.sites.select("tenant_id", F.col("site_name").alias("name")), ["tenant_id", "name"], "left_semi")
+
+
 def search_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First live site and order names matching each search term per tenant."""
     ws = Workspace(spark, tables_dir)
-    site_names = search.site_creation(ws.site_log) \
-        .join(ws.sites.select("tenant_id", F.col("site_name").alias("name")),
-              ["tenant_id", "name"], "left_semi")
     order_names = ws.order_state.select("tenant_id", F.col("order_name").alias("name"),
                                         "created_id")
-    return search.search_names(site_names, order_names, ws.policy)
+    return search.search_names(_site_names(ws), order_names, ws.policy)
+
+
+def suggest_site_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live sites that users may have meant by names that no site had."""
+    ws = Workspace(spark, tables_dir)
+    uses = cut_lineage(reduce(DataFrame.unionByName, [
+        ws.site_log.where("op in ('refresh', 'delete')").select(*sites.SITE_KEYS, "command_id"),
+        ws.tables.raw("export_files").select(*sites.SITE_KEYS, "command_id"),
+        orders.place_probes(ws.tables.order_log)]).where("site_name is not null").distinct())
+    # A command meets the site as it was just before it.
+    before = uses.withColumn("command_id", F.col("command_id") - 1)
+    liveness = sites.live_at(before, ws.site_log).withColumn("command_id", F.col("command_id") + 1)
+    return search.suggest_site_names(uses, liveness, _site_names(ws), ws.policy.search_limit)
 
 
 # Exports and stock ------------------------------------------------------
