@@ -89,18 +89,18 @@ def location_steps(value: Column, policy: Policy) -> Column:
 
 def _anchored(metadata: DataFrame, site_log: DataFrame, liveness: DataFrame | None,
               include_current: bool) -> DataFrame:
-    """Uploads to live sites with the ``anchor`` in force: the latest upload that
-    set one, with or without the upload itself. Stored, as replays read it twice."""
+    """Uploads to live sites with the ``anchor`` in force: the latest override, else
+    the first upload, with or without the upload itself. Stored before the replay,
+    which reads them twice."""
     if liveness is None:
         liveness = live_at(metadata.select(*SITE_KEYS, "command_id"), site_log)
-    considered = metadata.join(liveness, [*SITE_KEYS, "command_id"]).where("live")
-    inc = [*SITE_KEYS, "incarnation_id"]
-    first = considered.groupBy(*inc).agg(F.min("command_id").alias("_first"))
-    staged = cut_lineage(considered.join(first, inc).withColumn(
-        "_sets", F.coalesce("is_override", F.lit(False)) | (F.col("command_id") == F.col("_first"))))
-    anchor = F.struct("command_id", "region", "site_type", "site_label", "x", "y")
-    return carry(staged, inc, ["command_id"], {"anchor": F.when(F.col("_sets"), anchor)},
-                 include_current=include_current)
+    considered = cut_lineage(metadata.join(liveness, [*SITE_KEYS, "command_id"]).where("live"))
+    place = F.struct("region", "site_type", "site_label", "x", "y")
+    replayed = carry(considered, [*SITE_KEYS, "incarnation_id"], ["command_id"], {
+        "_override": F.when(F.col("is_override"), F.struct("command_id", place.alias("place"))),
+        # The largest negative id is that of the first upload.
+        "_first": F.struct(-F.col("command_id"), place.alias("place"))}, include_current=include_current)
+    return replayed.withColumn("anchor", F.coalesce("_override.place", "_first.place")).drop("_override", "_first")
 
 
 def _at_anchor(policy: Policy) -> Column:
@@ -125,7 +125,6 @@ def upload_guard(metadata: DataFrame, site_log: DataFrame,
     uploads.
     """
     staged = _anchored(metadata, site_log, liveness, include_current=True)
-    matches = _at_anchor(policy)
     return staged.select(
         "command_id", "tenant_id", "site_name", "region", "site_type", "site_label", "x", "y",
         "exported_at", "is_override", "incarnation_id",
@@ -133,7 +132,8 @@ def upload_guard(metadata: DataFrame, site_log: DataFrame,
         F.col("anchor.site_type").alias("anchor_type"),
         F.col("anchor.site_label").alias("anchor_label"),
         F.col("anchor.x").alias("anchor_x"), F.col("anchor.y").alias("anchor_y"),
-        (F.col("_sets") | F.coalesce(matches, F.lit(False))).alias("passed"))
+        # An upload that sets the anchor is compared with itself.
+        _at_anchor(policy).alias("passed"))
 
 
 def site_location_moves(metadata: DataFrame, site_log: DataFrame,

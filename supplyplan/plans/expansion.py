@@ -24,7 +24,7 @@ from supplyplan.operators.netting import net, pooled_available
 from supplyplan.operators.orders import ORDER_KEYS
 from supplyplan.plans.runs import choose_recipes, ingredient_amounts, production_runs
 from supplyplan.policy import DEFAULT_POLICY, Policy
-from supplyplan.session import checkpoint_dir
+from supplyplan.session import checkpoint_dir, cut_lineage
 
 NETTING_COLUMNS = [*ORDER_KEYS, "layer", "item", "required", "available", "drawn", "missing"]
 PRODUCTION_COLUMNS = [*ORDER_KEYS, "layer", "item", "recipe_seq", "facility", "runs",
@@ -68,15 +68,12 @@ def plan_orders(demand: DataFrame, links: DataFrame, stock: DataFrame, ranked: D
     out = out_dir or f"{checkpoint_dir(spark).rstrip('/')}/plans/{uuid.uuid4().hex}"
     netting_path, production_path = f"{out}/netting", f"{out}/production"
     recipes = choose_recipes(ranked, policy)
-    layer = 0
+    layer, drawn = 0, None
     current = demand.select(*ORDER_KEYS, "item", "required")
     while True:
         pooled = pooled_available(current, links, stock)
-        if layer > 0:
-            drawn_before = _read(spark, netting_path, NETTING_SCHEMA) \
-                .where(F.col("drawn") > 0).groupBy(*ORDER_KEYS, "item") \
-                .agg(F.sum("drawn").alias("_drawn"))
-            pooled = pooled.join(drawn_before, [*ORDER_KEYS, "item"], "left").select(
+        if drawn is not None:
+            pooled = pooled.join(drawn.withColumnRenamed("drawn", "_drawn"), [*ORDER_KEYS, "item"], "left").select(
                 *ORDER_KEYS, "item",
                 (F.col("available") - F.coalesce("_drawn", F.lit(0))).alias("available"))
         netted = _write_layer(net(current, pooled).withColumn("layer", F.lit(layer))
@@ -96,12 +93,21 @@ def plan_orders(demand: DataFrame, links: DataFrame, stock: DataFrame, ranked: D
                 + ", ".join(repr(i) for i in open_items))
         current = produced.groupBy(*ORDER_KEYS, F.col("ingredient").alias("item")) \
             .agg(F.sum("amount").cast("bigint").alias("required"))
+        drawn = _drawn_so_far(drawn, netted, produced)
         layer += 1
 
     return (_read(spark, netting_path, NETTING_SCHEMA).select(*NETTING_COLUMNS),
             _read(spark, production_path, PRODUCTION_SCHEMA).select(*PRODUCTION_COLUMNS))
 
 
+def _drawn_so_far(before: DataFrame | None, netted: DataFrame, produced: DataFrame) -> DataFrame:
+    """What each order that goes on has drawn of each item, so that no layer reads all earlier ones."""
+    drawn = netted.where(F.col("drawn") > 0).select(*ORDER_KEYS, "item", "drawn")
+    if before is not None:
+        drawn = before.unionByName(drawn).groupBy(*ORDER_KEYS, "item").agg(F.sum("drawn").alias("drawn"))
+    return cut_lineage(drawn.join(produced.select(*ORDER_KEYS).distinct(), ORDER_KEYS, "left_semi"))
+
+
 def _write_layer(df: DataFrame, path: str, layer: int, schema: T.StructType) -> DataFrame:
     """Write one layer's rows and return them read back, without lineage."""
     target = f"{path}/layer={layer}"
