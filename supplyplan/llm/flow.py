@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import deque
 
+#: More than the steps of any path, so that costs always weigh more.
+_STEPS = 1 << 40
+
 
 class FlowNetwork:
     """Directed arcs with whole capacities and costs; finds a cheapest largest flow.
@@ -31,25 +34,44 @@ class FlowNetwork:
     def flow(self, arc: int) -> int:
         return self.room[arc ^ 1]
 
-    def _cheapest_path(self, source: int, sink: int) -> list[int]:
-        cost, by, waiting = {source: 0}, {}, deque([source])
+    def _distances(self, source: int) -> dict[int, int]:
+        """The cheapest way to each node, and of equally cheap ones the shortest, as one number."""
+        far, waiting = {source: 0}, deque([source])
         while waiting:
             node = waiting.popleft()
             for arc in self.leaving.get(node, ()):
-                there = cost[node] + self.cost[arc]
-                if self.room[arc] > 0 and there < cost.get(self.ends[arc], there + 1):
-                    cost[self.ends[arc]], by[self.ends[arc]] = there, arc
+                there = far[node] + self.cost[arc] * _STEPS + 1
+                if self.room[arc] > 0 and there < far.get(self.ends[arc], there + 1):
+                    far[self.ends[arc]] = there
                     waiting.append(self.ends[arc])
-        path = []
-        while sink != source and sink in by:
-            path.append(by[sink])
-            sink = self.ends[by[sink] ^ 1]
-        return path
+        return far
 
     def send(self, source: int, sink: int) -> None:
-        """Send as much as fits from ``source`` to ``sink`` at the least cost."""
-        while path := self._cheapest_path(source, sink):
-            amount = min(self.room[arc] for arc in path)
-            for arc in path:
-                self.room[arc] -= amount
-                self.room[arc ^ 1] += amount
+        """Send as much as fits from ``source`` to ``sink`` at the least cost.
+
+        All cheapest paths of one length are filled before distances are found anew.
+        """
+        while sink in (far := self._distances(source)):
+            untried = {node: list(self.leaving.get(node, ())) for node in far}
+            node, path = source, []
+            while node != source or untried[source]:
+                if node == sink:
+                    amount = min(self.room[arc] for arc in path)
+                    for arc in path:
+                        self.room[arc] -= amount
+                        self.room[arc ^ 1] += amount
+                    # Go back to where the first full arc begins.
+                    full = next(i for i, arc in enumerate(path) if not self.room[arc])
+                    node = self.ends[path[full] ^ 1]
+                    del path[full:]
+                elif untried[node]:
+                    arc = untried[node][-1]
+                    if self.room[arc] > 0 and far.get(self.ends[arc]) == far[node] + self.cost[arc] * _STEPS + 1:
+                        path.append(arc)
+                        node = self.ends[arc]
+                    else:
+                        untried[node].pop()
+                else:
+                    arc = path.pop()
+                    node = self.ends[arc ^ 1]
+                    untried[node].pop()

@@ -108,8 +108,7 @@ def take_documents(documents: DataFrame, sources: Column, size: Column, plan: Mi
     return (with_total_before(sized, "before", by, F.col("size"), F.col("members"))
             .join(planned, "members").withColumn("full", full)
             .withColumn("used", F.col("full") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest)))
-            .select("document.*", F.col("used").alias("_used"))
-            .withColumn("taken", F.col("_used")).drop("_used"))
+            .select(*[F.col("document")[c].alias(c) for c in documents.columns if c != "taken"], F.col("used").alias("taken")))
 
 
 def word_count(text: Column) -> Column:
@@ -123,14 +122,12 @@ def mix_documents(documents: DataFrame) -> DataFrame:
     each source that ends its quota stays if at least half of it is wanted.
     Documents without words add nothing and are left out.
     """
-    member, size = F.array("source"), word_count(F.col("text"))
-    plan = plan_mix(documents, member, size)
-    taken = take_documents(documents, member, size, plan, [F.col("doc_id"), F.col("text")])
-    times = F.when(F.col("size_") > 0, F.round(F.col("taken") / F.col("size_"))).otherwise(0).cast("int")
-    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
-    return (taken.select(row, "taken", size.alias("size_"))
-            .select("row", F.explode(F.array_repeat(F.lit(0), times)))
-            .select("row.*"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    member, size = F.array("row.source"), word_count(F.col("row.text"))
+    plan = plan_mix(rows, member, size)
+    taken = take_documents(rows, member, size, plan, [F.col("row.doc_id"), F.col("row.text")]).withColumn("size", size)
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,9 +113,14 @@ class QualityModel:
 
 
 def fit(rows: list[np.ndarray], label: np.ndarray, smoothing: float = 1.0, cost: float = 0.1) -> QualityModel:
-    """Fit the classifier to texts given by their features; needs both labels."""
+    """Fit the classifier to texts given by their features.
+
+    Examples of one label teach nothing about texts, so every text then gets the
+    share of label 1, counting one more such example: 1 without any examples.
+    """
     if not 0 < label.sum() < len(label):
-        raise ValueError("the examples need both labels")
+        share = (label.sum() + 1) / (len(label) + 1)
+        return QualityModel(np.zeros(FEATURES, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))) if share < 1 else 500.0)
     sign = np.where(label == 1, 1.0, -1.0)
 
     def one(chosen: np.ndarray) -> np.ndarray:

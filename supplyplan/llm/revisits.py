@@ -64,6 +64,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Only resolved revisits get the response's body and merged headers; others
     keep their own headers. A null ``revisit`` means a full response.
 
+    Rows that share a record_id are copies of one record: each revisit among them
+    gets its row, and one of the responses stands for all.
+
     A URL that is captured very often is split by day, so its captures need not
     meet in one task.
     """
@@ -81,10 +84,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     found = stored(known.withColumn("today", F.max("full").over(same_day)).where("revisit")
                    .join(days, ["page", "day"])
                    .select("record_id", F.coalesce("today", "before")["record_id"].alias("response_id"))
-                   .where("response_id is not null"), "found")
+                   .where("response_id is not null").dropDuplicates(["record_id"]), "found")
     own = fields(F.col("headers"))
     responses = records.where(~revisit).select(
-        F.col("record_id").alias("response_id"), own.alias("old"), F.col("body").alias("old_body"))
+        F.col("record_id").alias("response_id"), own.alias("old"), F.col("body").alias("old_body")).dropDuplicates(["response_id"])
     asked = records.where(revisit).select("record_id", "url", "captured_at", own.alias("new"))
     same = _same_version(F.col("old"), F.col("new"))
     outcome = (F.when(F.col("old").isNull(), "missing").when(same.isNull(), "unverified")

@@ -48,5 +48,4 @@ def with_total_before(rows: DataFrame, name: str, order: Sequence[Column], amoun
     in_run = Window.partitionBy("grp", "key", "part").orderBy("amount").rowsBetween(*earlier)
     return (keyed.join(starts, ["grp", "key", "part"])
             .withColumn("before", F.col("start") + F.coalesce(F.sum("amount").over(in_run), F.lit(0)))
-            .select("row.*", F.col("before").alias("_before"))
-            .withColumn(name, F.col("_before")).drop("_before"))
+            .select(*[F.col("row")[c].alias(c) for c in rows.columns if c != name], F.col("before").alias(name)))

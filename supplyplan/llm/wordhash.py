@@ -28,8 +28,9 @@ def _byte_table(word_bytes: bytes) -> np.ndarray:
 
 #: Words of ASCII letters, digits and all characters beyond ASCII.
 LETTERS = _byte_table(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()))
-#: Words of anything but ASCII white space.
+#: Words of anything but ASCII white space. NUL is part of a word too and stands as 255, which no text holds.
 NONBLANK = _byte_table(bytes(b for b in range(1, 256) if b not in b"\t\n\v\f\r "))
+NONBLANK[0] = 255
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
