@@ -23,12 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from supplyplan.llm.bitmap import key_bitmap, marked
 from supplyplan.llm.storage import stored, table
 from supplyplan.llm.wordhash import Words, word_runs, words
 
 Batches = Iterator[pa.RecordBatch]
-#: Bits of the bitmap of frequent groups (16 MB), as a power of two.
-BITMAP_BITS = 27
 #: Different groups that one task counts, on average.
 GROUPS_PER_TASK = 2_000_000
 _PIECE_ENDS, _BLANKS = b".,;:!?\n\v\f\r", b" \t"
@@ -114,7 +113,7 @@ def _keep_frequent(size: int, bitmap: Callable[[], np.ndarray]) -> Callable[[Bat
             for w, salt in _batch_words(batch):
                 hashes, inside = _runs(w, size, salt)
                 place = np.flatnonzero(inside)
-                place = place[_marked(bitmap(), hashes[place])]
+                place = place[marked(bitmap(), hashes[place])]
                 if not len(place):
                     continue
                 owner = np.searchsorted(w.at, place, "right") - 1
@@ -149,22 +148,6 @@ def _phrases(size: int) -> Callable[[Batches], Batches]:
     return count
 
 
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & np.uint64((1 << BITMAP_BITS) - 1)
-    return (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-
-
-def _bitmap(groups: DataFrame) -> np.ndarray:
-    """A bit for each frequent group. The driver receives 2^21 numbers at most."""
-    bit = F.col("group").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
-    rows = groups.select(F.shiftright(bit, 6).alias("at"), F.call_function(
-        "shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bit")).groupBy("at").agg(
-        F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return bitmap
-
-
 def _exact_counts(places: DataFrame, size: int) -> DataFrame:
     """(lang, phrase, n) for every phrase of ``size`` words in a table of texts."""
     return places.mapInArrow(_phrases(size), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(
@@ -185,7 +168,7 @@ def frequent_phrases(documents: DataFrame, longest: int, least: int) -> tuple[Da
         tasks = max(1, -(-total // GROUPS_PER_TASK))
         groups = places.mapInArrow(_group_hashes(size), "group long, n int").repartition(tasks, "group").groupBy(
             "group").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        bitmap = spark.sparkContext.broadcast(_bitmap(groups))
+        bitmap = spark.sparkContext.broadcast(key_bitmap(groups, "group"))
         places = stored(places.mapInArrow(_keep_frequent(size, lambda b=bitmap: b.value), "lang string, text string"),
                         f"places-{size}")
         counted = stored(_exact_counts(places, size).where(F.col("n") >= least), f"phrases-{size}")

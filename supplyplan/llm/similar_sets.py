@@ -87,13 +87,14 @@ def _compare(similarity: float, read: Callable[[pa.Table], list[np.ndarray]]) ->
     return compare
 
 
-def link_sets(sets: DataFrame, contents: DataFrame, read: Callable[[pa.Table], list[np.ndarray]],
+def link_sets(sets: DataFrame, contents: DataFrame | Callable[[DataFrame], DataFrame], read: Callable[[pa.Table], list[np.ndarray]],
               similarity: float) -> DataFrame:
     """Link sets whose Jaccard similarity is at least ``similarity``.
 
     ``sets`` has a row for each set: node (long), copies, size and bands.
     ``contents`` has the column that sets are joined by, ``key``, and what ``read``
     needs to give the sorted elements of a group's sets; ``sets`` has ``key`` too.
+    It may be a function that is given the sets to be compared, so as to read no others.
     Returns (node, component, links) for sets that have a candidate: the smallest
     node that is connected by links, and the copies of all linked sets.
     """
@@ -101,6 +102,8 @@ def link_sets(sets: DataFrame, contents: DataFrame, read: Callable[[pa.Table], l
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     groups = components(banded.join(hubs, "band").select("node", "hub")).withColumnRenamed("component", "candidate")
     members = stored(sets.select("node", "key", "copies", "size").join(groups, "node"), "candidates")
+    if callable(contents):
+        contents = contents(members)
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_ELEMENTS))
     grouped = members.groupBy("candidate").agg(blocks.cast("int").alias("blocks"))
     packs = max(1, (members.agg(F.sum("size")).first()[0] or 0) // PACK_ELEMENTS)

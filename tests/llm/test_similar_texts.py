@@ -103,7 +103,7 @@ def test_a_common_sentence_is_compared_once(spark, prose, monkeypatch):
     compared = []
 
     def watched(sets, contents, *rest):
-        compared.extend(row["key"] for row in contents.select("key").collect())
+        compared.extend(row["key"] for row in contents(sets).select("key").collect())
         return link_sets(sets, contents, *rest)
 
     monkeypatch.setattr(passages_module, "link_sets", watched)
