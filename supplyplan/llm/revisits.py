@@ -86,8 +86,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                    .select("record_id", F.coalesce("today", "before")["record_id"].alias("response_id"))
                    .where("response_id is not null").dropDuplicates(["record_id"]), "found")
     own = fields(F.col("headers"))
-    responses = records.where(~revisit).select(
-        F.col("record_id").alias("response_id"), own.alias("old"), F.col("body").alias("old_body")).dropDuplicates(["response_id"])
+    # Copies are few, so only they are grouped; the join can then split a response with very many revisits.
+    repeated = stored(log.where("not revisit").groupBy("record_id").count().where("count > 1").select("record_id"), "repeated")
+    full = records.where(~revisit)
+    responses = full.join(repeated, "record_id", "left_anti").unionByName(
+        full.join(repeated, "record_id", "left_semi").dropDuplicates(["record_id"])).select(
+        F.col("record_id").alias("response_id"), own.alias("old"), F.col("body").alias("old_body"))
     asked = records.where(revisit).select("record_id", "url", "captured_at", own.alias("new"))
     same = _same_version(F.col("old"), F.col("new"))
     outcome = (F.when(F.col("old").isNull(), "missing").when(same.isNull(), "unverified")
