@@ -8,8 +8,9 @@ three bits apart, so the index finds every item within that radius. The pairs
 found are then compared exactly, on weighted five-word shingles.
 
 Only windows that can matter get a fingerprint. A window with similarity 0.8
-lacks at most a fifth of an item's shingles, so it holds at least one of any
-quarter of them; those are looked up in the texts, and each find gives a window.
+lacks at most a fifth of the weight of an item's shingles. So it holds one of the
+heaviest shingles that together weigh more than a fifth; those are looked up in the
+texts, and each find gives a window.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyplan.llm.storage import stored, table
@@ -70,13 +71,14 @@ def _blocks(fingerprint: Column) -> Column:
         F.lit((1 << BLOCK_BITS) - 1)).alias("value")) for i in range(BLOCKS)])
 
 
+def _total(shingles: Column) -> Column:
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda t, s: t + _weight(s))
+
+
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Weight of the shingles in both sets over the weight of those in either."""
-    def total(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0).cast("long"), lambda t, s: t + _weight(s))
-
-    both = total(F.array_intersect(a, b))
-    return both / (total(a) + total(b) - both)
+    both = _total(F.array_intersect(a, b))
+    return both / (_total(a) + _total(b) - both)
 
 
 def find_items(documents: DataFrame, items: DataFrame, key: Column, similarity: float = 0.8) -> DataFrame:
@@ -96,9 +98,14 @@ def find_items(documents: DataFrame, items: DataFrame, key: Column, similarity:
                            F.col("words"))
                    .where(F.size("shingles") > 0)
                    .withColumn("fingerprint", simhash(F.col("shingles"))), "items")
+    heaviest = Window.partitionBy("words").orderBy(_weight(F.col("shingle")).desc(), "shingle")
+    heavier = F.coalesce(F.sum(_weight(F.col("shingle"))).over(heaviest.rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0))
     seeds = stored(
-        known.select("length", "words", F.posexplode("shingles").alias("at", "shingle"))
-        .where(F.col("at") % 4 == 0)
+        known.select("length", "words", "shingles").distinct()
+        .select("length", "words", _total(F.col("shingles")).alias("total"), F.explode("shingles").alias("shingle"))
+        .withColumn("heavier", heavier)
+        .where(F.col("heavier") * 5 <= F.col("total"))
         .select("length", _first_place("words", "shingle").alias("offset"),
                 F.xxhash64("shingle").alias("seed"))
         .distinct(), "seeds")
