@@ -105,3 +105,13 @@ def test_a_stopped_run_shows_none_of_its_tables(spark):
     again = outputs.run_folder(spark, "stopped")
     outputs.publish_together(spark, again, {"one": one, "two": two})
     assert outputs.latest_run(spark, "stopped").endswith(again.rpartition("/")[2])
+
+
+def test_published_tables_are_opened_only_when_asked_for(spark, monkeypatch):
+    opened = []
+    read_back = outputs._read_back
+    monkeypatch.setattr(outputs, "_read_back", lambda df, folder, name: opened.append(name) or read_back(df, folder, name))
+    table = outputs.publish_together(spark, outputs.run_folder(spark, "asked"), {
+        "one": spark.range(3), "two": spark.range(5).withColumn("tenant_id", F.col("id") % 2)}, by_tenant=("two",))
+    assert table("one").count() == 3 and opened == ["one"]
+    assert rows(table("two")) == {(i, i % 2) for i in range(5)}
