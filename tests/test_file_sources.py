@@ -60,6 +60,8 @@ def test_files_carry_names_and_flags_exactly(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_raw_files(table, root, "content", EXPORT_PATH)
     assert back.count() == len(NAMES)
+    # A file source of Spark's would name every file here, from a list that the driver holds.
+    assert back.inputFiles() == []
 
 
 def test_folder_and_table_give_the_same_intake(spark, data_root):
