@@ -98,7 +98,7 @@ def site_events(site_log: DataFrame, export_files: DataFrame, policy: Policy = D
 def newest_of_each_site(stock: DataFrame) -> DataFrame:
     """The rows of each site's newest version; a version without items is one row without an item."""
     newest = stock.groupBy(*SITE_KEYS).agg(F.max("command_id").alias("command_id"))
-    return stock.join(newest, [*SITE_KEYS, "command_id"], "left_semi").dropDuplicates([*SITE_KEYS, "item"])
+    return stock.join(newest, [*SITE_KEYS, "command_id"], "left_semi").dropDuplicates([*SITE_KEYS, "item"]).select(*stock.columns)
 
 
 class ExportIntake:
