@@ -8,6 +8,7 @@ import os
 import pytest
 
 from supplyplan import jobs
+from supplyplan.operators import exports
 
 JOBS = ["live_sites", "alert_history", "ingest_inventory_exports", "current_stock",
         "live_order_lines", "live_order_links", "order_fulfillment", "order_plan_netting",
@@ -39,3 +40,12 @@ def test_scan_prunes_columns(spark, data_root):
 def test_filter_reaches_scan(spark, data_root):
     df = jobs.raw_resources(spark, os.path.join(data_root, "sf0.001"))
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Raw resources)]" in _plan(df)
+
+
+def test_export_lines_are_split_once(spark):
+    files = spark.createDataFrame([(1, 1, "a", bytearray(b"header\nCloth,5"))],
+                                  "command_id long, tenant_id long, site_name string, content binary")
+    lines = exports.export_lines(files, files, spark.createDataFrame([("Cloth",)], "item string"))
+    assert [(r.status, r["item"], r.amount, r.known) for r in lines.collect()] == [("ok", "Cloth", 5, True)]
+    # One for the item, two for the amount and one to see whether more follows.
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("substring_index(") == 4
