@@ -74,7 +74,7 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8) -> tuple[DataFr
         .withColumn("node", F.monotonically_increasing_id()), "texts")
 
     distinct = documents.select(_text_key().alias("key"), "text").groupBy("key").agg(F.first("text").alias("text"))
-    linked = link_sets(texts, distinct, _text_sets, similarity)
+    linked = link_sets(texts, distinct, _text_sets, similarity, texts.select("node", F.explode("bands").alias("band")))
     labelled = (texts.drop("bands", "size").join(linked, "node", "left")
                 .withColumn("component", F.coalesce("component", "node"))
                 .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))

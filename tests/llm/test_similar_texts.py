@@ -12,6 +12,7 @@ from supplyplan.llm.decontamination import find_items, remove_contaminated
 from supplyplan.llm.ngram_join import keep_one_of_each, similar_texts
 from supplyplan.llm.repeated_passages import repeated_passages
 from supplyplan.llm.similar_sets import link_sets
+from supplyplan.llm.storage import stored
 
 pytest_plugins = ("invented_prose",)
 
@@ -115,6 +116,17 @@ def test_a_common_sentence_is_compared_once(spark, prose, monkeypatch):
     assert [r["doc_id"] for r in found if not r["removed"]] == [0]
 
 
+def test_finished_tables_leave_no_shuffled_rows_on_disk(spark):
+    def shuffled() -> int:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return disk.getAllFiles().mkString(" ").count("shuffle_")
+
+    before = shuffled()
+    counts = stored(spark.range(5000).repartition(3).groupBy((F.col("id") % 999).alias("k")).count(), "counts")
+    assert shuffled() <= before
+    assert counts.count() == 999
+
+
 def test_benchmark_items_are_found_and_clean_documents_stay(spark, prose):
     items = [(1, prose(40)), (2, prose(25)), (3, prose(60)), (4, "Too short"), (5, None)]
     edge = items[2][1].split()
