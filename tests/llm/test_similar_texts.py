@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from supplyplan.llm import repeated_passages as passages_module
+from supplyplan.llm import similar_sets
 from supplyplan.llm.components import components
 from supplyplan.llm.decontamination import find_items, remove_contaminated
 from supplyplan.llm.ngram_join import keep_one_of_each, similar_texts
@@ -116,6 +119,17 @@ def test_a_common_sentence_is_compared_once(spark, prose, monkeypatch):
     assert [r["doc_id"] for r in found if not r["removed"]] == [0]
 
 
+def test_small_groups_are_linked_like_large_ones(monkeypatch):
+    random = np.random.default_rng(3)
+    sets = [np.unique(np.append(np.arange(9) + 10 * (i % 7), random.integers(0, 99, i % 4))).astype(np.uint64) for i in range(200)]
+    group = pa.table({"node": random.permutation(200), "copies": random.integers(1, 9, 200), "side": np.full(200, similar_sets.WITHIN),
+                      "candidate": np.arange(200) % 14})
+    together = similar_sets._compare(0.8, lambda _: sets)(group)
+    monkeypatch.setattr(similar_sets, "SMALL_GROUP", 0)
+    assert together.equals(similar_sets._compare(0.8, lambda _: sets)(group))
+    assert sum(together.column("links").to_pylist()) > 0
+
+
 def test_finished_tables_leave_no_shuffled_rows_on_disk(spark):
     def shuffled() -> int:
         disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
