expiry_alerts_stream: loop over a site's few commands instead of building pandas frames

Symptom: replaying a site log of 617,266 commands took 528 CPU seconds, nearly all of them in Python.
Evidence: 514 of these seconds were Python. Each site has a few commands in a batch, and for each site twelve columns were turned into pandas, then joined, filtered and sorted as frames; these steps took milliseconds a site, however few its commands.
Fix: hand on only the columns that alerts need, with numbers as text, and read a site's commands in a plain loop. State, watermark and alerts stay as they were.
Effect: at 1 GB of input CPU 2594 -> 1731 s, shuffle 0.29 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11786 -> 6942 s, shuffle 1.73 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.77 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2997 -> 1886 s, shuffle 0.30 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -63,9 +64,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 
-def _exact_ids(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Large ids travel to pandas as text: a nullable int64 column would
-    become float64 there and lose digits."""
+def _numbers_as_text(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Whole numbers travel to pandas as text: a nullable int64 column would
+    become float64 there and lose digits, and takes longer to convert."""
     return df.select(*[F.col(c).cast("string").alias(c) if c in cols else F.col(c)
                        for c in df.columns])
 
@@ -75,16 +76,9 @@ def _id(v) -> int | None:
 
 
 def _frame(rows: list, schema: T.StructType) -> pd.DataFrame:
-    """Output rows as a frame; long columns use the nullable integer dtype so
-    large ids next to nulls keep every digit."""
-    columns = list(zip(*rows))
-    data = {}
-    for f, values in zip(schema.fields, columns):
-        if isinstance(f.dataType, T.LongType):
-            data[f.name] = pd.array(values, dtype="Int64")
-        else:
-            data[f.name] = list(values)
-    return pd.DataFrame(data)
+    """Output rows as a frame of plain Python values, so that large ids next to
+    nulls keep every digit."""
+    return pd.DataFrame(rows, columns=schema.names, dtype=object)
 
 
 def _event_time(stamp: str) -> F.Column:
@@ -132,10 +126,32 @@ class _Cycle:
         return None
 
 
-def _site_commands(rows: pd.DataFrame, forgotten_before: int | None) -> pd.DataFrame:
-    """The commands of one part of a batch, without those that repeat a forgotten site's past."""
-    rows = rows[rows["op"] != HEARTBEAT]
-    return rows if forgotten_before is None else rows[rows["ts_us_utc"] >= forgotten_before]
+class _Command(NamedTuple):
+    """What the alerts need of a site command."""
+    op: str
+    command_id: int
+    ts_us_utc: int
+    actor_id: int
+    ttl_minutes: int
+    warn_seconds: int
+    urgent_seconds: int
+
+
+def _site_commands(batches: Iterator[pd.DataFrame], forgotten_before: int | None) -> list[_Command]:
+    """A site's commands of one batch in the order of their ids, without those
+    that repeat a forgotten site's past.
+
+    Most sites have few commands in a batch. For these, pandas operations take
+    far longer than a loop over the values.
+    """
+    commands = []
+    for rows in batches:
+        for op, *numbers in zip(*[rows[name].tolist() for name in _Command._fields]):
+            command = _Command(op, *map(_id, numbers))
+            if op != HEARTBEAT and (forgotten_before is None or (
+                    command.ts_us_utc is not None and command.ts_us_utc >= forgotten_before)):
+                commands.append(command)
+    return sorted(commands, key=lambda c: (c.command_id is None, c.command_id or 0))
 
 
 def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
@@ -148,32 +164,26 @@ def _expiry_state_fn(key, batches: Iterator[pd.DataFrame], state: GroupState):
     c = _Cycle(state.get if known else empty)
     watermark_us = state.getCurrentWatermarkMs() * 1000
     if not state.hasTimedOut:
-        rows = pd.concat([_site_commands(rows, None if known else watermark_us) for rows in batches], ignore_index=True)
-        rows = rows.assign(_order=rows["command_id"].map(_id)).sort_values("_order")
-        for r in rows.itertuples(index=False):
-            cmd = _id(r.command_id)
+        for r in _site_commands(batches, None if known else watermark_us):
+            cmd = r.command_id
             if c.last_cmd is not None and cmd <= c.last_cmd:
                 continue
             c.last_cmd = cmd
-            ts_us = int(r.ts_us_utc)
+            ts_us = r.ts_us_utc
             c.last_us = max(c.last_us, ts_us)
             if r.op == "add" or (c.live and r.op in ("refresh", "delete")):
                 if c.cycle_id is not None:
                     c.fire_until(ts_us, out, key)
                     if r.op == "refresh":
-                        actor = _id(r.actor_id)
                         if c.warned:
-                            out.append((*key, c.cycle_id, "resolved", ts_us, actor))
+                            out.append((*key, c.cycle_id, "resolved", ts_us, r.actor_id))
                         if c.urgented:
-                            out.append((*key, c.cycle_id, "retracted", ts_us, actor))
+                            out.append((*key, c.cycle_id, "retracted", ts_us, r.actor_id))
                 if r.op == "delete":
                     c.live, c.cycle_id, c.start_us, c.expires_us = False, None, None, None
                     continue
                 if r.op == "add":
-                    def opt(v):
-                        return None if pd.isna(v) else int(v)
-                    c.live, c.ttl = True, opt(r.ttl_minutes)
-                    c.warn, c.urgent = opt(r.warn_seconds), opt(r.urgent_seconds)
+                    c.live, c.ttl, c.warn, c.urgent = True, r.ttl_minutes, r.warn_seconds, r.urgent_seconds
                 c.cycle_id, c.start_us = cmd, ts_us
                 c.expires_us = None if c.ttl is None else ts_us + c.ttl * 60_000_000
                 c.warned = c.urgented = False
@@ -199,9 +209,11 @@ def expiry_alerts(site_changes: DataFrame) -> DataFrame:
     twin of :func:`supplyplan.operators.sites.alert_history`."""
     timers = {c: setting for c, setting in zip(("ttl_minutes", "warn_seconds", "urgent_seconds"),
                                                timer_settings(), strict=True)}
-    return (_exact_ids(site_changes.withColumns(timers), ["command_id", "actor_id"])
-            .withColumn("ts_us_utc", F.unix_micros("ts"))
-            .withColumn("_event_time", _event_time("ts"))
+    commands = site_changes.withColumns(timers).withColumn("ts_us_utc", F.unix_micros("ts")) \
+        .withColumn("_event_time", _event_time("ts"))
+    # Every column is converted for every site of a batch, so only those that are needed go along.
+    op, *numbers = _Command._fields
+    return (_numbers_as_text(commands.select("tenant_id", "site_name", op, *numbers, "_event_time"), numbers)
             .withWatermark("_event_time", "0 seconds")
             .groupBy("tenant_id", "site_name")
             .applyInPandasWithState(_expiry_state_fn, _ALERT_ROWS, _SITE_STATE, "append",
@@ -247,7 +259,7 @@ def reminder_alerts(timers: DataFrame) -> DataFrame:
     """Each reminder once when it falls due; the streaming twin of
     :func:`supplyplan.operators.reminders.due_reminders`. ``timers`` carries
     ``op`` (null, or ``'heartbeat'`` with the time in ``set_at``)."""
-    return (_exact_ids(timers, ["user_id"]).withColumn("set_us_utc", F.unix_micros("set_at"))
+    return (_numbers_as_text(timers, ["user_id"]).withColumn("set_us_utc", F.unix_micros("set_at"))
             .withColumn("_event_time", _event_time("set_at"))
             .withWatermark("_event_time", "0 seconds")
             .groupBy("reminder_id")

@@ -5,6 +5,7 @@ tests."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -66,6 +67,37 @@ def test_expiry_stream_restart_equals_history(spark):
     assert len(rows(want)) > 5
 
 
+def test_expiry_stream_keeps_large_ids_and_bears_odd_rows(spark):
+    root = tempfile.mkdtemp(prefix="stream-odd-")
+    schema, big = SOURCE_SCHEMAS["site_log"], 900000000000000001
+    refresh = _cmd(big + 1, "a", "refresh", 9.5, None)
+    log = [_cmd(big + 2, "a", "refresh", 19, big + 7), refresh, refresh, _add(big, "a", 0),
+           # No tenant, no site name and no command.
+           (big + 3, None, "a", "add", _h(0), 9, "0", 60, 60, None), _add(big + 4, None, 0), _cmd(big + 5, "a", None, 20, 9)]
+    _write(spark, log, schema, f"{root}/in")
+    expiry.heartbeat_rows(spark, AS_OF, schema, "ts").write.mode("append").parquet(f"{root}/in")
+    expiry.run_to_table(expiry.expiry_alerts(expiry.site_command_stream(spark, f"{root}/in")), f"{root}/out", f"{root}/ckpt")
+    got = spark.read.schema(expiry.ALERT_SCHEMA).parquet(f"{root}/out")
+    a, none = (1, "a"), (None, "a")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        (*a, big, "warning", _h(8), None), (*a, big, "urgent", _h(9), None),
+        (*a, big, "resolved", _h(9.5), None), (*a, big, "retracted", _h(9.5), None),
+        (*a, big + 1, "warning", _h(17.5), None), (*a, big + 1, "urgent", _h(18.5), None),
+        (*a, big + 1, "resolved", _h(19), big + 7), (*a, big + 1, "retracted", _h(19), big + 7),
+        (*a, big + 2, "warning", _h(27), None), (*a, big + 2, "urgent", _h(28), None),
+        # Without an urgent lead the default of two hours holds: at the start of so short a cycle, once warned.
+        (*none, big + 3, "warning", _h(0) + dt.timedelta(minutes=59), None), (*none, big + 3, "urgent", _h(0), None)], key=str)
+
+
+def test_expiry_stream_hands_on_only_the_columns_it_needs(spark):
+    commands = expiry.site_command_stream(spark, tempfile.mkdtemp(prefix="stream-columns-"))
+    plan = expiry.expiry_alerts(commands)._jdf.queryExecution().analyzed().toString()
+    handed_on = re.search(r"_expiry_state_fn\((.*?)\)", plan)[1]
+    assert {name.split("#")[0] for name in handed_on.split(", ")} == {
+        "tenant_id", "site_name", "op", "command_id", "ts_us_utc", "actor_id", "ttl_minutes", "warn_seconds",
+        "urgent_seconds", "_event_time"}
+
+
 def test_reminder_stream_fires_each_once(spark):
     root = tempfile.mkdtemp(prefix="stream-reminders-")
     schema = expiry.TIMER_STREAM_SCHEMA
