@@ -14,6 +14,8 @@ from supplyplan import jobs
 from supplyplan.operators import catalog, exports, netting, sites
 from supplyplan.policy import DEFAULT_POLICY
 from supplyplan.schemas import SOURCE_SCHEMAS
+from supplyplan.sources import outputs
+from supplyplan.workspace import Workspace
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 TENANT = 7
@@ -105,6 +107,24 @@ def test_upload_guard_sequence(spark):
         ("S", "Bandage", 12, 16)}
 
 
+def test_intake_keeps_known_lines_of_current_uploads_only(spark):
+    files = [_export(11, "S", "North", 0.5, "2026.03.01-10.00.00", body="Bandage,5\nGhost,1\nGhost,2\nBandage,x\n"),
+             _export(12, "S", "North", 0.5, "2026.03.01-11.00.00", body="Bandage,6\nBandage,1\nWraith,1\n"),
+             _export(13, "S", "South", 0.5, "2026.03.01-12.00.00", body="Bandage,7\nWraith,1\n")]
+    root = write_tables(spark, {"site_log": [_add(1, "S")], "export_files": [*files, files[0], files[1]],
+                                "item_sheet": [("Bandage", "Medical", None)]})
+    ws = Workspace(spark, root)
+    lines = ws.accepted_lines(known_in=ws.current_uploads)
+    assert rows(lines, "command_id", "status", "item", "amount") == {
+        (11, "ok", "Ghost", 1), (11, "ok", "Ghost", 2), (11, "bad", "Bandage", None),
+        (12, "ok", "Bandage", 6), (12, "ok", "Bandage", 1), (12, "ok", "Wraith", 1)}
+    assert rows(jobs.ingest_inventory_exports(spark, root), "command_id", "verdict", "bad_lines", "unknown_items") == {
+        (11, "accepted", 1, 1), (12, "accepted", 0, 1), (13, "guard_mismatch", None, None)}
+    run = outputs.latest_run(spark, "ingest_inventory_exports")
+    assert rows(spark.read.parquet(f"{run}/unknown_items"), "command_id", "item") == {(11, "Ghost"), (12, "Wraith")}
+    assert rows(spark.read.parquet(f"{run}/current_stock"), "item", "amount", "command_id") == {("Bandage", 7, 12)}
+
+
 def test_orders_do_not_reserve_stock(spark):
     log = [_add(1, "A"), _add(2, "B"), _add(3, "C")]
     files = [_export(10 + i, s, "North", 0.5, "2026.03.01-10.00.00", body="Bandage,30\n")
